@@ -2,13 +2,14 @@
 
 Jobs cut long lineages by checkpointing and by writing intermediate tables.
 Both go under the folder the cluster names in ``spark.checkpoint.dir``, a
-shared file system that survives the loss of an executor.  The library
-never invents a machine-local fallback; a session without that setting is
-refused with a clear message.
+shared file system that survives the loss of an executor.  Only a
+``local[...]`` session without that setting gets a fresh folder of its own
+under the system temporary folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -15,6 +15,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import standardize as std
+from .schema import STAR_TABLES
 from .session import scratch_dir
 
 _LOCK = threading.RLock()
@@ -72,3 +73,45 @@ def forget(spark: SparkSession) -> None:
     with _LOCK:
         for key in [k for k in _WRITTEN if k[0] == app]:
             del _WRITTEN[key]
+
+
+def built_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The star built from this folder's enrollment_raw, written once per session.
+
+    Holds the twelve warehouse tables plus 'lookups' (dimension, label_key,
+    label), 'versions' (student versions with their current flag),
+    'fact_rows' (keys and measures by src_row) and 'overflow'.
+    """
+    from .plans.star import build_star, decimal_overflow, fact_rows
+
+    key = _memo_key(spark, data_dir, "star")
+    with _LOCK:
+        root = _WRITTEN.get(key)
+        if root is None:
+            root = scratch_dir(spark, "star")
+            star = build_star(standardized(spark, data_dir))
+            star.wide.write.mode("overwrite").parquet(f"{root}/wide")
+            wide = spark.read.parquet(f"{root}/wide")
+            parts = {name: df for name, df in star.tables.items() if name != "fact_enrollment"}
+            parts["fact_rows"] = fact_rows(wide)
+            parts["lookups"] = star.lookups
+            parts["versions"] = star.versions
+            parts["overflow"] = decimal_overflow(wide)
+            for name, df in parts.items():
+                df.write.mode("overwrite").parquet(f"{root}/{name}")
+            spark.read.parquet(f"{root}/fact_rows").drop("src_row").write.mode("overwrite").parquet(
+                f"{root}/fact_enrollment"
+            )
+            _WRITTEN[key] = root
+    names = list(STAR_TABLES) + ["lookups", "versions", "fact_rows", "overflow", "wide"]
+    return {name: spark.read.parquet(f"{root}/{name}") for name in names}
+
+
+def given_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The loaded star in this folder: every warehouse table present as ``<name>.parquet``."""
+    return {name: read_table(spark, data_dir, name) for name in STAR_TABLES if has_table(data_dir, name)}
+
+
+def materialize(spark: SparkSession, data_dir: str, what: str, build) -> DataFrame:
+    """Write ``build()``'s DataFrame once per session and folder, and read it back."""
+    return _materialized(spark, data_dir, what, lambda path: build().write.mode("overwrite").parquet(path))
