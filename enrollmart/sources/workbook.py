@@ -11,6 +11,7 @@ header; every cell is returned as its stored text, blank cells as null.
 from __future__ import annotations
 
 import io
+import sys
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,10 @@ from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+
+# Ship this module to the Python workers by value, so they need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
