@@ -22,10 +22,24 @@ BROADCAST_ROWS = 100_000
 UNKNOWN_KEY = 0
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
+def is_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``lookup`` has at most ``max_rows`` rows, counted once per distinct plan and session."""
+    key = (lookup.sparkSession.sparkContext.applicationId, lookup.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = lookup.limit(max_rows + 1).count() <= max_rows
+    return _SIZE_CHECKS[key]
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``lookup`` by broadcast when it has at most ``max_rows`` rows, else by shuffle."""
-    small = lookup.count() <= max_rows
-    return df.join(F.broadcast(lookup) if small else lookup, on, how)
+    """Join ``lookup`` by broadcast when it has at most ``max_rows`` rows, else by shuffle.
+
+    The broadcast side's size is checked, not assumed: a lookup that has
+    grown past the limit is joined with a shuffle instead.
+    """
+    return df.join(F.broadcast(lookup) if is_small(lookup, max_rows) else lookup, on, how)
 
 
 # ---------------------------------------------------------------- lookups

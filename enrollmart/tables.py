@@ -14,6 +14,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators.partitioning import spread
 from .plans import standardize as std
 from .schema import STAR_TABLES
 from .session import scratch_dir
@@ -55,7 +56,7 @@ def typed_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         "typed",
-        lambda path: std.type_raw_cells(read_table(spark, data_dir, "enrollment_raw")).write.mode("overwrite").parquet(path),
+        lambda path: std.type_raw_cells(spread(read_table(spark, data_dir, "enrollment_raw"))).write.mode("overwrite").parquet(path),
     )
 
 
