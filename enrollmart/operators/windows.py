@@ -3,8 +3,10 @@
 A placeholder id typed for unknown students can hold a large share of all
 rows.  A window partitioned by student would put that whole group in one
 task.  These operators first find the hot groups (more rows than
-``hot_rows``; there are at most rows / hot_rows of them, so the list is
-small enough to broadcast) and split each into chunks of consecutive rows.
+``hot_rows``; there are at most rows / hot_rows of them) and split each
+into chunks of consecutive rows.  The list of hot groups is checkpointed
+and broadcast only when its counted size is under the lookup bound;
+beyond it the tagging join shuffles.
 Within a chunk the scan is an ordinary window; across chunks a summary per
 (group, chunk) carries the state forward.  Cold groups form one chunk each,
 so they cost a single window as usual.
@@ -17,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+from .dimensions import join_lookup
+
 HOT_ROWS = 200_000
 CHUNK_ROWS = 200_000
 _HOT = "_hot"
@@ -34,8 +39,9 @@ def hot_groups(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
 
 
 def _tag_chunks(df: DataFrame, keys: Sequence[str], chunk: Column, hot_rows: int) -> DataFrame:
-    hot = hot_groups(df, keys, hot_rows)
-    tagged = df.join(F.broadcast(hot), list(keys), "left")
+    ensure_checkpoint_dir(df.sparkSession)
+    hot = hot_groups(df, keys, hot_rows).checkpoint(eager=True)
+    tagged = join_lookup(df, hot, list(keys), "left")
     return tagged.withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False))).withColumn(
         _CHUNK, F.when(F.col(_HOT), chunk).otherwise(F.lit(0)).cast("long")
     )
