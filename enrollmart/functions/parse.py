@@ -26,7 +26,7 @@ def null_na_tokens(col: Column) -> Column:
 
 def parse_double(col: Column) -> Column:
     """Plain decimal text as a double, else null ('4,2', '4.500.000', 'veinte')."""
-    return F.when(col.rlike(_NUMBER), F.trim(col, F.lit(" \t")).cast("double"))
+    return F.when(col.rlike(_NUMBER), F.btrim(col, F.lit(" \t")).cast("double"))
 
 
 def parse_int(col: Column) -> Column:

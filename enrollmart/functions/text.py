@@ -24,7 +24,12 @@ WHITESPACE_CLASS = (
     r"\x{0009}-\x{000D}\x{001C}-\x{001F}\x{0020}\x{0085}\x{00A0}\x{1680}"
     r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-_TRIM = rf"\A[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z"
+# The same characters as one string, for btrim, which treats its argument as a set.
+WHITESPACE_CHARS = (
+    "\u0009\u000a\u000b\u000c\u000d\u001c\u001d\u001e\u001f\u0020\u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _NOT_WORD = rf"[^a-z0-9{WHITESPACE_CLASS}]"
 
 
@@ -53,25 +58,35 @@ def accent_map() -> tuple[str, str]:
 
 
 def strip_unicode(col: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(col, _TRIM, "")
+    """Remove leading and trailing Unicode whitespace (a character-set trim, no regex)."""
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
+
+
+def base_letters(col: Column) -> Column:
+    """Decomposable characters replaced by their base character; stand-alone marks stay."""
+    src, dst = accent_map()
+    return F.translate(col, src, dst)
 
 
 def fold_accents(col: Column) -> Column:
     """Canonical decomposition followed by deletion of combining marks."""
-    src, dst = accent_map()
-    return F.regexp_replace(F.translate(col, src, dst), r"\p{Mn}", "")
+    return F.regexp_replace(base_letters(col), r"\p{Mn}", "")
+
+
+def _trimmed_lower(col: Column) -> Column:
+    return F.translate(F.lower(strip_unicode(col)), "ñ", "n")
 
 
 def normalize_address(col: Column) -> Column:
     """Trim, lower-case, 'ñ' to 'n', drop accents; punctuation stays."""
-    lowered = F.lower(strip_unicode(col))
-    return fold_accents(F.translate(lowered, "ñ", "n"))
+    return fold_accents(_trimmed_lower(col))
 
 
 def normalize_text(col: Column) -> Column:
     """As :func:`normalize_address`, then delete all but a-z, 0-9 and whitespace.
 
     Inner whitespace is kept as it is, never collapsed.  Null stays null.
+    Combining marks are not a-z, 0-9 or whitespace, so the one deletion
+    removes them together with punctuation.
     """
-    return F.regexp_replace(normalize_address(col), _NOT_WORD, "")
+    return F.regexp_replace(base_letters(_trimmed_lower(col)), _NOT_WORD, "")

@@ -52,20 +52,15 @@ def lookup_dimensions(df: DataFrame, lookups: Sequence[tuple[str, str]], numeric
     value and carry it as decimal text.  One row per label, so the numbering
     window holds only labels.
     """
-    parts = []
+    # One scan: every row becomes one (dimension, label) cell per lookup, then one distinct.
+    cells = []
     for dimension, column in lookups:
         value = F.col(column)
         order = value.cast("long") if dimension in numeric else F.lit(None).cast("long")
-        parts.append(
-            df.select(
-                F.lit(dimension).alias("dimension"),
-                value.cast("string").alias("label"),
-                order.alias("_num"),
-            ).where(F.col("label").isNotNull())
+        cells.append(
+            F.struct(F.lit(dimension).alias("dimension"), value.cast("string").alias("label"), order.alias("_num"))
         )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    union = df.select(F.inline(F.array(*cells))).where(F.col("label").isNotNull())
     distinct = union.distinct()
     keyed = dense_label_key(distinct.withColumn("_ord", F.struct("_num", "label")), "_ord", "label_key", ["dimension"])
     return keyed.select("dimension", "label_key", "label")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import analytics
 from ..operators.dimensions import join_lookup
 from ..schema import DATE_KEY_SENTINEL
+from ..session import write_side_by_side
 
 WIDE_COLUMNS = (
     "id_number", "age", "gender", "stratum", "city", "occupation", "funding",
@@ -167,9 +168,7 @@ def write_reports(reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     Returns (report, rows_written), counted from the written datasets.
     """
     spark = next(iter(reports.values())).sparkSession
-    counts = []
-    for name, df in reports.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in reports}
+    write_side_by_side({paths[name]: df for name, df in reports.items()})
+    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "report string, rows_written bigint")

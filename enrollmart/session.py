@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Independent tables written side by side, so small jobs share the cluster's cores.
+CONCURRENT_WRITES = 8
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,3 +44,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder path under the shared root, unique to this call."""
     return f"{checkpoint_root(spark)}/enrollmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_side_by_side(targets: dict[str, DataFrame], fmt: str = "parquet") -> None:
+    """Write each DataFrame to its path (replacing it), several jobs at a time; raise the first failure."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(df.write.mode("overwrite").format(fmt).save, path) for path, df in targets.items()]
+        for future in futures:
+            future.result()

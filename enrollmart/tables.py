@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators.partitioning import spread
 from .plans import standardize as std
 from .schema import STAR_TABLES
-from .session import scratch_dir
+from .session import scratch_dir, write_side_by_side
 
 _LOCK = threading.RLock()
 _WRITTEN: dict[tuple[str, str, str], str] = {}
@@ -98,8 +98,7 @@ def built_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
             parts["lookups"] = star.lookups
             parts["versions"] = star.versions
             parts["overflow"] = decimal_overflow(wide)
-            for name, df in parts.items():
-                df.write.mode("overwrite").parquet(f"{root}/{name}")
+            write_side_by_side({f"{root}/{name}": df for name, df in parts.items()})
             spark.read.parquet(f"{root}/fact_rows").drop("src_row").write.mode("overwrite").parquet(
                 f"{root}/fact_enrollment"
             )
