@@ -280,6 +280,11 @@ def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reports.all_reports(dropout_rows(spark, data_dir))[name]
 
 
+def dropout_debt_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running arrears carried by dropout rows, summed per program, largest first."""
+    return reports.dropout_debt_by_program(tables.given_star(spark, data_dir))
+
+
 def loss_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected dropout loss per program, largest first."""
     return reports.loss_by_program(dropout_rows(spark, data_dir))
@@ -389,6 +394,11 @@ def dropout_rate_by_semester(spark: SparkSession, data_dir: str, program: str |
     return dashboard.dropout_rate_by_semester(*_filtered(spark, data_dir, program, semester)).select("semester", "rate")
 
 
+def dropout_rate_by_program(spark: SparkSession, data_dir: str, semester: int | None = None) -> DataFrame:
+    """Dropout rate of distinct students per program, for an optional semester; highest first."""
+    return dashboard.dropout_rate_by_program(*_filtered(spark, data_dir, None, semester))
+
+
 def approx_dropout_rate_by_semester(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI 1 estimated from distinct-count sketches."""
     return dashboard.approx_dropout_rate_by_semester(tables.given_star(spark, data_dir))
@@ -437,6 +447,11 @@ def reason_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stage audit
 
 
+def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined raw rows per source workbook and reason."""
+    return etl.reject_report(tables.typed_raw(spark, data_dir))
+
+
 def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns through the cleaning stage, as (measure, value)."""
     return etl.cleaning_audit(tables.typed_raw(spark, data_dir), tables.standardized(spark, data_dir))

@@ -129,6 +129,18 @@ def dropout_rate_by_semester(star: dict[str, DataFrame], filtered: DataFrame) ->
     return rates.select(F.col("semester").cast("int"), "students", "dropouts", "rate").orderBy("semester")
 
 
+def dropout_rate_by_program(star: dict[str, DataFrame], filtered: DataFrame) -> DataFrame:
+    """Percent of distinct students (by id number) who dropped out, per program, highest rate first.
+
+    A student enrolled in two programs counts once in each.  Ties are broken
+    by program name.
+    """
+    rows = _with_students(star, filtered)
+    rates = analytics.distinct_rate(rows, ["program"], "id_number", _is_dropout())
+    ranked = analytics.with_rank(rates, [F.col("rate").desc(), F.col("program").asc()])
+    return ranked.select("program", "students", "dropouts", "rate", "rank")
+
+
 def approx_dropout_rate_by_semester(star: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """KPI 1 from HyperLogLog sketches: one partial sketch per semester and task, no per-id shuffle."""
     rows = _with_students(star, filtered_enrollments(star))

@@ -92,6 +92,25 @@ def loss_by_program(rows: DataFrame) -> DataFrame:
     return analytics.ranked_sums(rows, "program", "dropout_loss", "total_loss")
 
 
+def dropout_debt_by_program(star: dict[str, DataFrame]) -> DataFrame:
+    """Running arrears carried by dropout rows, per program: the unpaid part next to the projected loss.
+
+    Reads the fact and the program lookup only (no student join): rows of a
+    dropout, their summed debt as a double, the rows among them in arrears,
+    ranked by debt, ties by program.
+    """
+    fact = star["fact_enrollment"].where(is_dropout_row()).select("program_key", "debt")
+    programs = _label(star["dim_program"], "program_key", "name", "program")
+    rows = join_lookup(fact, programs, fact["program_key"] == programs["_program_key"], "inner")
+    sums = rows.groupBy("program").agg(
+        F.count(F.lit(1)).alias("dropouts"),
+        F.count_if(F.col("debt") > 0).cast("long").alias("in_arrears"),
+        F.coalesce(F.sum("debt"), F.lit(0)).cast("double").alias("total_debt"),
+    )
+    ranked = analytics.with_rank(sums, [F.col("total_debt").desc(), F.col("program").asc()])
+    return ranked.select("program", "dropouts", "in_arrears", "total_debt", "rank")
+
+
 def count_report(rows: DataFrame, label: str, how: str, limit: int | None) -> DataFrame:
     return analytics.ranked_counts(rows, label, "dropouts", by_count=(how == "count"), limit=limit)
 

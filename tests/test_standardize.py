@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from enrollmart.plans import etl
 from enrollmart.plans import standardize as std
 
 from . import brute
@@ -39,3 +40,19 @@ def test_type_raw_cells_matches_brute_force(spark, odd_dir):
     actual = std.type_raw_cells(raw).drop("source_file").toPandas()
     expected = brute.typed_rows(_raw(odd_dir))
     assert_same_rows(actual, expected[list(actual.columns)])
+
+
+def test_reject_report_matches_brute_force(spark, odd_dir):
+    raw = _raw(odd_dir)
+    typed = brute.typed_rows(raw)
+    typed["source_file"] = raw.set_index("src_row").loc[typed["src_row"], "source_file"].to_numpy()
+    rejected = typed[typed["reject_reason"].notna()]
+    expected = (
+        rejected.groupby(["source_file", "reject_reason"])["src_row"]
+        .agg(rows="count", first_src_row="min", last_src_row="max")
+        .reset_index()
+    )
+    typed_df = std.type_raw_cells(spark.read.parquet(os.path.join(odd_dir, "enrollment_raw.parquet")))
+    actual = etl.reject_report(typed_df).toPandas()
+    assert len(expected) > 0
+    assert_same_rows(actual, expected)
