@@ -47,6 +47,16 @@ def _tag_chunks(df: DataFrame, keys: Sequence[str], chunk: Column, hot_rows: int
     )
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a per-chunk summary on ``on`` with null-safe equality (a null order value is a group too)."""
+    renamed = summary.select(*[F.col(c).alias(f"_s_{c}") for c in on], *[c for c in summary.columns if c not in on])
+    cond = None
+    for c in on:
+        eq = rows[c].eqNullSafe(renamed[f"_s_{c}"])
+        cond = eq if cond is None else cond & eq
+    return rows.join(renamed, cond, "left").drop(*[f"_s_{c}" for c in on])
+
+
 def fill_from_history(
     df: DataFrame,
     key: str,
@@ -97,7 +107,7 @@ def fill_from_history(
             for c in columns
         ],
     )
-    joined = local.join(carried, [key, _CHUNK], "left")
+    joined = _join_summary(local, carried, [key, _CHUNK])
     filled = joined.select(
         *[
             F.coalesce(F.col(c), F.col(f"_ff_{c}"), F.col(f"_prev_{c}"), F.col(f"_gfirst_{c}"), F.col(f"_first_{c}")).alias(c)
@@ -146,9 +156,22 @@ def reset_running_sum(
         *parts,
         F.coalesce(F.sum("_resets").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_prev_runs"),
     )
-    runs = local.join(carried, parts, "left").withColumn(
+    runs = _join_summary(local, carried, parts).withColumn(
         "_run", F.col("_local_run") + F.coalesce(F.col("_prev_runs"), F.lit(0))
     )
-    in_run = Window.partitionBy(key, "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum(F.when(F.col("_keep"), F.col("_value")).otherwise(F.lit(0.0))).over(in_run)
-    return runs.withColumn(out, F.when(F.col("_keep"), total).otherwise(F.lit(0.0))).select(*df.columns, out)
+    # The sum within a run is also taken per chunk, so one long run of a hot
+    # group never lands in one task; earlier chunks of the same run add
+    # their totals, again from a small per-(chunk, run) summary.
+    kept_value = F.when(F.col("_keep"), F.col("_value")).otherwise(F.lit(0.0))
+    in_chunk_run = Window.partitionBy(*parts, "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_total = runs.withColumn("_local_total", F.sum(kept_value).over(in_chunk_run))
+    chunk_totals = local_total.where(F.col(_HOT)).groupBy(*parts, "_run").agg(F.sum(kept_value).alias("_chunk_total"))
+    earlier = Window.partitionBy(key, "_run").orderBy(*[f"_lead_{c}" for c in lead], _CHUNK)
+    carry = chunk_totals.select(
+        *parts,
+        "_run",
+        F.sum("_chunk_total").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    totals = _join_summary(local_total, carry, [*parts, "_run"])
+    total = F.coalesce(F.col("_carry"), F.lit(0.0)) + F.col("_local_total")
+    return totals.withColumn(out, F.when(F.col("_keep"), total).otherwise(F.lit(0.0))).select(*df.columns, out)
