@@ -151,14 +151,20 @@ def student_versions(df: DataFrame, profile: Sequence[str], student: str, semest
     return keyed.select("student_key", *profile, F.col("_first.s").alias("first_semester"))
 
 
-def current_version(versions: DataFrame, student: str) -> DataFrame:
+def current_version(versions: DataFrame, student: str, key: str = "student_key") -> DataFrame:
     """Flag the version with the largest key of each student (the one introduced last).
 
-    The per-student maximum is a hash aggregate; the join back on a hot id
-    is split by adaptive skew-join handling, not by one task.
+    The keys number the versions in student order without gaps, as
+    :func:`student_versions` gives them, so a student's versions hold
+    consecutive keys and the current one is the last before the key whose
+    student differs.  Joining each version to the one keyed next is a join
+    on a unique key: a student with very many versions spreads over the
+    cluster like any other, with no per-student group or hot join key.
     """
-    latest = versions.groupBy(student).agg(F.max("student_key").alias("_latest"))
-    return versions.join(latest, student).withColumn("active", F.col("student_key") == F.col("_latest")).drop("_latest")
+    following = versions.select((F.col(key) - F.lit(1)).alias("_prev_key"), F.col(student).alias("_next_student"))
+    joined = versions.join(following, versions[key] == following["_prev_key"], "left")
+    last = F.col("_prev_key").isNull() | ~F.col("_next_student").eqNullSafe(F.col(student))
+    return joined.withColumn("active", last).drop("_prev_key", "_next_student")
 
 
 def resolve_student_version(df: DataFrame, versions: DataFrame, profile: Sequence[str]) -> DataFrame:

@@ -128,3 +128,13 @@ def test_golden_terms_and_versions(spark):
     versions = star.versions.orderBy("student_key").collect()
     assert [v.student_key for v in versions] == [1, 2, 3, 4, 5, 6]
     assert [v.active for v in versions] == [False, True, False, False, True, True]
+
+
+def test_current_version_is_each_students_largest_key(spark, odd_dir):
+    from enrollmart import tables as built
+
+    versions = built.built_star(spark, odd_dir)["versions"]
+    latest = versions.groupBy("student_id").agg(F.max("student_key").alias("_latest"))
+    checked = versions.join(latest, "student_id")
+    assert checked.where(F.col("active") != (F.col("student_key") == F.col("_latest"))).count() == 0
+    assert versions.where("active").count() == latest.count()
