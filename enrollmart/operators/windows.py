@@ -47,16 +47,6 @@ def _tag_chunks(df: DataFrame, keys: Sequence[str], chunk: Column, hot_rows: int
     )
 
 
-def _join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a per-chunk summary on ``on`` with null-safe equality (a null order value is a group too)."""
-    renamed = summary.select(*[F.col(c).alias(f"_s_{c}") for c in on], *[c for c in summary.columns if c not in on])
-    cond = None
-    for c in on:
-        eq = rows[c].eqNullSafe(renamed[f"_s_{c}"])
-        cond = eq if cond is None else cond & eq
-    return rows.join(renamed, cond, "left").drop(*[f"_s_{c}" for c in on])
-
-
 def fill_from_history(
     df: DataFrame,
     key: str,
@@ -107,7 +97,8 @@ def fill_from_history(
             for c in columns
         ],
     )
-    joined = _join_summary(local, carried, [key, _CHUNK])
+    # Null keys are never tagged hot, so they have no summary row to miss.
+    joined = local.join(carried, [key, _CHUNK], "left")
     filled = joined.select(
         *[
             F.coalesce(F.col(c), F.col(f"_ff_{c}"), F.col(f"_prev_{c}"), F.col(f"_gfirst_{c}"), F.col(f"_first_{c}")).alias(c)
@@ -136,42 +127,50 @@ def reset_running_sum(
     added in row order within each run, in doubles.  ``order`` ends with a
     unique integer column; hot groups are chunked on the leading order
     columns and ranges of the last.
+
+    Within a chunk every window runs on its own rows.  A small summary per
+    hot chunk (whether it resets, and the total of the run it leaves open)
+    gives each chunk the total carried into its first run, which is joined
+    back on the chunk's own partition keys.  In a hot group the carried
+    total is added to the chunk's partial sum, so the last binary digit may
+    differ from a strictly row-by-row sum of fractional values.
     """
     *lead, last = order
     chunk = F.floor(F.col(last) / chunk_rows)
     base = df.withColumn("_value", value.cast("double")).withColumn("_keep", F.coalesce(keep, F.lit(False)))
     tagged = _tag_chunks(base, [key], chunk, hot_rows)
-    lead_cols = [F.when(F.col(_HOT), F.col(c)).alias(f"_lead_{c}") for c in lead]
+    # Wrapped in a struct, a null order value still gives a non-null join key.
+    lead_cols = [F.when(F.col(_HOT), F.struct(F.col(c).alias("v"))).alias(f"_lead_{c}") for c in lead]
     tagged = tagged.select("*", *lead_cols)
     parts = [key, *[f"_lead_{c}" for c in lead], _CHUNK]
-    within = Window.partitionBy(*parts).orderBy(*order)
-    resets = F.sum(F.when(~F.col("_keep"), 1).otherwise(0)).over(
-        within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept_value = F.when(F.col("_keep"), F.col("_value")).otherwise(F.lit(0.0))
+    within = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_local_run", F.sum(F.when(~F.col("_keep"), 1).otherwise(0)).over(within))
+    in_run = Window.partitionBy(*parts, "_local_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = local.withColumn("_local_total", F.sum(kept_value).over(in_run))
+    # Hot chunks only: does the chunk reset, and the total of the run open at its end.
+    summary = (
+        local.where(F.col(_HOT))
+        .groupBy(*parts)
+        .agg(
+            F.max("_local_run").alias("_resets"),
+            F.max(F.struct(F.col(last).alias("o"), F.col("_local_total").alias("t")))["t"].alias("_tail"),
+        )
     )
-    local = tagged.withColumn("_local_run", resets)
-    # Hot groups only: resets per chunk, carried forward over earlier chunks.
-    summary = local.where(F.col(_HOT)).groupBy(*parts).agg(F.sum(F.when(~F.col("_keep"), 1).otherwise(0)).alias("_resets"))
     across = Window.partitionBy(key).orderBy(*[f"_lead_{c}" for c in lead], _CHUNK)
-    carried = summary.select(
-        *parts,
-        F.coalesce(F.sum("_resets").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_prev_runs"),
+    # Chunks since the latest resetting one form one open run; its total so far, then shifted by one chunk.
+    segment = summary.withColumn(
+        "_segment", F.sum(F.when(F.col("_resets") > 0, 1).otherwise(0)).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    runs = _join_summary(local, carried, parts).withColumn(
-        "_run", F.col("_local_run") + F.coalesce(F.col("_prev_runs"), F.lit(0))
-    )
-    # The sum within a run is also taken per chunk, so one long run of a hot
-    # group never lands in one task; earlier chunks of the same run add
-    # their totals, again from a small per-(chunk, run) summary.
-    kept_value = F.when(F.col("_keep"), F.col("_value")).otherwise(F.lit(0.0))
-    in_chunk_run = Window.partitionBy(*parts, "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_total = runs.withColumn("_local_total", F.sum(kept_value).over(in_chunk_run))
-    chunk_totals = local_total.where(F.col(_HOT)).groupBy(*parts, "_run").agg(F.sum(kept_value).alias("_chunk_total"))
-    earlier = Window.partitionBy(key, "_run").orderBy(*[f"_lead_{c}" for c in lead], _CHUNK)
-    carry = chunk_totals.select(
-        *parts,
-        "_run",
-        F.sum("_chunk_total").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    open_run = segment.withColumn(
+        "_open",
+        F.sum("_tail").over(
+            Window.partitionBy(key, "_segment").orderBy(*[f"_lead_{c}" for c in lead], _CHUNK)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
-    totals = _join_summary(local_total, carry, [*parts, "_run"])
-    total = F.coalesce(F.col("_carry"), F.lit(0.0)) + F.col("_local_total")
+    carried = open_run.select(*parts, F.lag("_open", 1).over(across).alias("_carry"))
+    totals = local.join(carried, parts, "left")
+    carry = F.when(F.col("_local_run") == 0, F.coalesce(F.col("_carry"), F.lit(0.0))).otherwise(F.lit(0.0))
+    total = carry + F.col("_local_total")
     return totals.withColumn(out, F.when(F.col("_keep"), total).otherwise(F.lit(0.0))).select(*df.columns, out)
