@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, quality_rules, repeated_passages, similarity_join
+from . import (
+    decontamination,
+    mixing,
+    personal_data,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    similarity_join,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +44,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules.fit_rules(docs, table(spark, folder, "labels"))
     measured = [F.col(f"statistics.{name}") for name in quality_rules.STATISTICS]
     return quality_rules.judge(docs, rules).select("doc_id", *measured, "base_failed", "kept")
+
+
+def held_out(doc_id: str = "doc_id"):
+    """One document in five, by its id, on which no toxicity model is fitted."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be labelled toxic, by a lexicon learned outside the held-out fifth."""
+    docs = table(spark, folder, "documents")
+    lexicon = toxicity.fit_lexicon(docs, table(spark, folder, "labels").where(~held_out()))
+    scores = toxicity.score_texts(docs, lexicon)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials."""
+    return secret_scan.scan(table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    docs = table(spark, folder, "documents")
+    return personal_data.find(docs, personal_data.fit_judge(docs))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document contains, whole or edited."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
