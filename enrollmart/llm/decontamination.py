@@ -11,6 +11,7 @@ documents once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -87,6 +88,24 @@ class Items:
         return found
 
 
+def _slices(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[pa.Table]:
+    """The benchmark's items as (item_id, text), in tables of about ``SLICE_BYTES`` at most."""
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text")).where(F.octet_length("text") > 0)
+    count = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES)
+    for k in range(count):
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).toArrow()
+
+
+def _matches(column: pa.Array, known: Items) -> list[tuple[int, int, int, int, float]]:
+    """(row, item, first word, words, similarity) of every match in a column of texts."""
+    words, first = fp.word_hashes(*fp.text_bytes(column))
+    found = []
+    for row, (lo, hi) in enumerate(zip(first[:-1], first[1:])):
+        own = words[lo:hi]
+        found += [(row, *match) for match in known.matches(own, fp.ngram_hashes(own, SEED_WORDS))]
+    return found
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -96,24 +115,16 @@ def find_leaks(
     texts match nothing. Repeated items and documents are reported each.
     Other columns are ignored.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_types = [df.schema[name].dataType.simpleString() for df, name in ((rows, "doc_id"), (items, "item_id"))]
+    id_types = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     schema = f"doc_id {id_types[0]}, item_id {id_types[1]}, first_word long, n_words long, similarity double"
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = -(-size // SLICE_BYTES)
 
     def among(table: pa.Table):
         ids, known = table.column("item_id").combine_chunks(), Items(table.column("text").to_pylist())
 
         def run(batches):
             for batch in batches:
-                words, first = fp.word_hashes(*fp.text_bytes(batch.column(1)))
-                found = []
-                for row, (lo, hi) in enumerate(zip(first[:-1], first[1:])):
-                    own = words[lo:hi]
-                    found += [(row, *match) for match in known.matches(own, fp.ngram_hashes(own, SEED_WORDS))]
+                found = _matches(batch.column(1), known)
                 row, item, start, length, score = zip(*found) if found else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row, pa.int64())), ids.take(pa.array(item, pa.int64())), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(score, pa.float64())],
@@ -122,6 +133,24 @@ def find_leaks(
 
         return rows.mapInArrow(run, schema)
 
-    part = F.pmod(F.xxhash64("text"), F.lit(max(1, slices)))
-    found = [among(items.where((part == k) & F.col("text").isNotNull()).toArrow()) for k in range(slices)]
-    return reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], schema)
+    found = [among(part) for part in _slices(benchmark, item_col, item_text_col)]
+    return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold an item; all columns stay as they are."""
+
+    def clean(table: pa.Table):
+        known = Items(table.column("text").to_pylist())
+
+        def run(batches):
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                keep[[match[0] for match in _matches(batch.column(batch.schema.get_field_index(text_col)), known)]] = False
+                yield batch.filter(pa.array(keep))
+
+        return run
+
+    for part in _slices(benchmark, item_col, item_text_col):
+        docs = docs.mapInArrow(clean(part), docs.schema)
+    return docs

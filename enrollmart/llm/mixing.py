@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.keys import ordered_key
-from .workspace import Workspace
+from .workspace import Workspace, row_key
 
 BLOCK_WORDS = 128
 MAX_PASSES = 3
@@ -147,3 +147,14 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .join(sources.select("source_number", "source_size", "target"), "source_number")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
+
+
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the mix takes words from, with ``mix_words``: how many, repeats included.
+
+    Rows that are equal in every column share their words evenly.
+    """
+    keyed = docs.select(row_key(docs, id_col).alias("_key"), F.struct("*").alias("_row"))
+    flat = keyed.select("_key", F.col(f"_row.{text_col}").alias("text"), F.col(f"_row.{source_col}").alias("source"))
+    taken = taken_words(flat, "_key").groupBy(F.col("doc_id").alias("_key")).agg(F.ceil(F.avg("taken")).alias("mix_words"))
+    return keyed.join(taken.where("mix_words > 0"), "_key").select("_row.*", "mix_words")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from . import (
     decontamination,
+    licences,
     mixing,
     personal_data,
     quality_rules,
@@ -73,3 +74,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items each document contains, whole or edited."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def licence_families(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence each document states: the family of its likeliest notice, how many notices it has, and the match."""
+    docs = table(spark, folder, "documents")
+    found = licences.licence_notices(docs, licences.fit_licences(docs))
+    best = F.array_max(F.transform("notices", lambda n: F.struct((n["family"] != "unknown").alias("known"), n["probability"], n["resemblance"], n["family"])))
+    return found.select(
+        "doc_id",
+        F.coalesce(best["family"], F.lit("none")).alias("family"),
+        F.size("notices").alias("n_notices"),
+        best["probability"].alias("probability"),
+        best["resemblance"].alias("resemblance"),
+    )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from . import fingerprints as fp
 from .components import connected_components
-from .workspace import Workspace, by_part, dealt, packed, packed_schema, parts_for, shuffle_partitions
+from .workspace import Workspace, by_part, dealt, packed, packed_schema, parts_for, row_key, shuffle_partitions
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -266,3 +266,18 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str | C
         "class_key",
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
     )
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of similar documents: that with the smallest id.
+
+    Rows without words belong to no group and stay. Rows that are equal in
+    every column count as one document.
+    """
+    keyed = docs.select(row_key(docs, id_col).alias("_key"), F.struct("*").alias("_row"))
+    groups = similarity_groups(keyed.select("_key", F.col(f"_row.{text_col}").alias("text")), "_key")
+    rows = groups.groupBy("doc_id").agg(F.count("*").alias("equal"), (F.min("component_id") == F.col("doc_id")).alias("stays"))
+    rows = Workspace(docs.sparkSession, "one-of-each").write(rows.where("not stays or equal > 1").withColumnRenamed("doc_id", "_key"))
+    single = keyed.join(rows, "_key", "left_anti")
+    repeated = keyed.join(rows.where("stays"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select("_row.*")
