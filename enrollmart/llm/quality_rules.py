@@ -44,22 +44,29 @@ def _repeat_words(words: Column) -> Column:
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
         return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(mask)))
 
-    # The upper bits of each entry hold the window's hash, the lower ones its position.
-    entries = F.transform(
+    def covered(hashes: Column) -> Column:
+        # The upper bits of each entry hold the window's hash, the lower ones its position.
+        entries = F.transform(
+            hashes,
+            lambda h, i: F.coalesce(F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long")), F.lit(0).cast("long")),
+        )
+        return let(
+            let(F.sort_array(entries), positions),
+            lambda at: F.aggregate(
+                F.transform(at, lambda p, i: F.least(F.coalesce(F.get(at, i + 1) - p, F.lit(WINDOW_WORDS)), F.lit(WINDOW_WORDS))),
+                F.lit(0).cast("long"),
+                lambda total, x: total + x,
+            ),
+        )
+
+    hashes = F.transform(
         F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
-        lambda i: F.call_function(
-            "shiftleft", F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW_WORDS))), bits
-        ).bitwiseOR(i.cast("long")),
-    )
-    covered = let(
-        let(F.sort_array(entries), positions),
-        lambda at: F.aggregate(
-            F.transform(at, lambda p, i: F.least(F.coalesce(F.get(at, i + 1) - p, F.lit(WINDOW_WORDS)), F.lit(WINDOW_WORDS))),
-            F.lit(0).cast("long"),
-            lambda total, x: total + x,
-        ),
+        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW_WORDS))),
     )
-    return F.when(F.size(words) > WINDOW_WORDS, covered).otherwise(F.lit(0).cast("long"))
+    none = F.lit(0).cast("long")
+    # Most texts repeat no window, which is cheap to tell.
+    found = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), none).otherwise(covered(h)))
+    return F.when(F.size(words) > WINDOW_WORDS, found).otherwise(none)
 
 
 def text_statistics(text: Column) -> Column:
