@@ -3,8 +3,11 @@
 The join is exact and never lists the pairs of a group:
 
 1. Documents with the same shingle set are one class from the start.
-2. Shingles are dealt out by value, and those found in a single class are
-   dropped. A class that keeps under 80 % of its set can have no partner.
+2. Under 80 % of a set's shingles in other classes means no partner. A fixed
+   quarter of all shingle values, counted over all documents, settles this
+   for most classes: those with more than a fifth of their set unshared there
+   leave. The others deal out their whole sets by shingle value, and the same
+   test on these is final.
 3. The rest is ordered from rare to frequent. Two similar sets must share one
    of their first ``m - ceil(0.8 n) + 1`` shingles, so classes that share such
    a prefix shingle fall into the same candidate block.
@@ -35,6 +38,8 @@ BLOCK_CLASSES = 3000
 BLOCK_SHINGLES = 4_000_000
 FLUSH_SHINGLES = 4_000_000
 PART_SHINGLES = 1_000_000
+#: Shingles with a value below this are counted first, a little over a quarter of all.
+SAMPLED_BELOW = int(0.27 * (1 << 64))
 
 
 def needed(size):
@@ -53,31 +58,39 @@ def _sets(batch: pa.RecordBatch, column: int):
     return fp.shingle_sets(words, first, SHINGLE_WORDS)
 
 
+def sampled(shingles: np.ndarray) -> np.ndarray:
+    """The part of a sorted set that is counted first."""
+    return shingles[: np.searchsorted(shingles, np.uint64(SAMPLED_BELOW))]
+
+
 def shingle_classes(docs: DataFrame, id_type: str) -> DataFrame:
-    """(doc_id, class_key, n_shingles) for each row; the class is null for a document without words."""
+    """(doc_id, text_key, class_key, n_shingles, n_sampled) for each row; the class is null for a document without words."""
 
     def run(batches):
         for batch in batches:
-            keys, sizes = [], []
-            for shingles in _sets(batch, 1):
+            keys, sizes, early = [], [], []
+            for shingles in _sets(batch, 2):
                 keys.append(set_key(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
+                early.append(len(sampled(shingles)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())],
-                ["doc_id", "class_key", "n_shingles"],
+                [batch.column(0), batch.column(1), *(pa.array(x, pa.int64()) for x in (keys, sizes, early))],
+                ["doc_id", "text_key", "class_key", "n_shingles", "n_sampled"],
             )
 
-    return docs.mapInArrow(run, f"doc_id {id_type}, class_key long, n_shingles long")
+    columns = f"doc_id {id_type}, text_key long, class_key long, n_shingles long, n_sampled long"
+    return docs.select("doc_id", F.xxhash64("text"), "text").mapInArrow(run, columns)
 
 
-def _dealt_shingles(parts: int):
-    """Every (shingle, class, set size), packed by shingle value; a class is sent once by each task."""
+def _dealt_shingles(parts: int, whole: bool):
+    """(shingle, class) and, for whole sets, the set size, packed by shingle value; a class is sent once by each task."""
 
     def flush(sets, keys):
         sizes = np.array([len(s) for s in sets], np.int64)
         shingles = np.concatenate(sets)
         owners = np.repeat(np.array(keys, np.int64), sizes)
-        return packed(shingles % np.uint64(parts), [shingles, owners, np.repeat(sizes, sizes).astype(np.int32)])
+        columns = [shingles, owners, np.repeat(sizes, sizes).astype(np.int32)]
+        return packed(shingles % np.uint64(parts), columns if whole else columns[:2])
 
     def run(batches):
         seen, sets, keys, held = set(), [], [], 0
@@ -86,6 +99,7 @@ def _dealt_shingles(parts: int):
                 if not len(shingles) or (key := set_key(shingles)) in seen:
                     continue
                 seen.add(key)
+                shingles = shingles if whole else sampled(shingles)
                 sets.append(shingles)
                 keys.append(key)
                 held += len(shingles)
@@ -98,25 +112,50 @@ def _dealt_shingles(parts: int):
     return run
 
 
+def _in_several(shingle: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries whose shingle occurs in several classes, once each, and in how many."""
+    order = np.lexsort((owner, shingle))
+    ranked, held = shingle[order], owner[order]
+    order = order[np.r_[True, (ranked[1:] != ranked[:-1]) | (held[1:] != held[:-1])]]
+    ranked = shingle[order]
+    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+    found = np.diff(np.r_[starts, len(ranked)])
+    found = np.repeat(found, found)
+    return order[found > 1], found[found > 1].astype(np.uint32)
+
+
+def _sampled_shared(parts: int):
+    """How many of its sampled shingles each class shares, within one part, packed by class."""
+
+    def work(columns):
+        entries, _ = _in_several(*columns)
+        if len(entries):
+            owner, count = np.unique(columns[1][entries], return_counts=True)
+            yield packed(owner.view(np.uint64) % np.uint64(parts), [owner, count.astype(np.int32)])
+
+    return by_part(["u8", "i8"], work)
+
+
+def _summed():
+    """(class_key, n_shared) from the counts of all parts."""
+
+    def work(columns):
+        owner, group = np.unique(columns[0], return_inverse=True)
+        shared = np.bincount(group, columns[1]).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(shared)], ["class_key", "n_shared"])
+
+    return by_part(["i8", "i4"], work)
+
+
 def _shared_shingles(parts: int):
     """From one part's entries those whose shingle occurs in several classes, packed by class."""
 
     def work(columns):
         shingle, owner, size = columns
-        order = np.lexsort((owner, shingle))
-        shingle, owner, size = shingle[order], owner[order], size[order]
-        fresh = np.r_[True, (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])]
-        shingle, owner, size = shingle[fresh], owner[fresh], size[fresh]
-        starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
-        found = np.diff(np.r_[starts, len(shingle)])
-        found = np.repeat(found, found)
-        keep = found > 1
-        if keep.any():
-            owner = owner[keep]
-            yield packed(
-                owner.view(np.uint64) % np.uint64(parts),
-                [owner, shingle[keep], size[keep], found[keep].astype(np.uint32)],
-            )
+        entries, found = _in_several(shingle, owner)
+        if len(entries):
+            owner = owner[entries]
+            yield packed(owner.view(np.uint64) % np.uint64(parts), [owner, shingle[entries], size[entries], found])
 
     return by_part(["u8", "i8", "i4"], work)
 
@@ -231,6 +270,18 @@ def _blocks(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _with_shared_sample(rows: DataFrame, classes: DataFrame, wide: int) -> DataFrame:
+    """(text_key, n_shingles) of one text for each class that the sampled shingles leave in."""
+    parts = parts_for(rows.sparkSession, (classes.agg(F.sum("n_sampled")).first()[0] or 0), PART_SHINGLES)
+    counts = dealt(rows.select("text").mapInArrow(_dealt_shingles(parts, whole=False), packed_schema(2)), parts)
+    counts = dealt(counts.mapInArrow(_sampled_shared(wide), packed_schema(2)), wide)
+    shared = counts.mapInArrow(_summed(), "class_key long, n_shared long")
+    distinct = classes.where("n_shingles > 0").groupBy("class_key", "n_shingles", "n_sampled").agg(F.min("text_key").alias("text_key"))
+    unshared = F.col("n_sampled") - F.coalesce("n_shared", F.lit(0))
+    most = F.floor(F.col("n_shingles") * (100 - PERCENT) / 100)
+    return distinct.join(shared, "class_key", "left").where(unshared <= most).select("text_key", "n_shingles")
+
+
 def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str | Column = "text") -> DataFrame:
     """(doc_id, n_shingles, class_key, component_id) for every row of ``docs``.
 
@@ -245,13 +296,15 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str | C
     text = F.col(text_col) if isinstance(text_col, str) else text_col
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     classes = work.write(shingle_classes(rows, rows.schema["doc_id"].dataType.simpleString()))
-    total = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    wide = shuffle_partitions(spark)
+    maybe = work.write(_with_shared_sample(rows, classes, wide))
+    total = maybe.agg(F.sum("n_shingles")).first()[0] or 0
     parts = parts_for(spark, total, PART_SHINGLES)
-    shared = dealt(rows.select("text").mapInArrow(_dealt_shingles(parts), packed_schema(3)), parts).mapInArrow(
-        _shared_shingles(parts), packed_schema(4)
-    )
+    texts = rows.join(maybe.select("text_key"), F.xxhash64("text") == F.col("text_key"), "left_semi").select("text")
+    shared = dealt(texts.mapInArrow(_dealt_shingles(parts, whole=True), packed_schema(3)), parts)
+    shared = shared.mapInArrow(_shared_shingles(wide), packed_schema(4))
     candidates = work.write(
-        dealt(shared, parts).mapInArrow(_candidate_classes(), "class_key long, size long, shingles binary")
+        dealt(shared, wide).mapInArrow(_candidate_classes(), "class_key long, size long, shingles binary")
     )
     prefixes = candidates.mapInArrow(_prefixes, "shingle long, class_key long")
     lowest = prefixes.groupBy("shingle").agg(F.min("class_key").alias("lowest"))

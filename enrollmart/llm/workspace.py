@@ -54,8 +54,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def parts_for(spark: SparkSession, rows: int, rows_per_part: int) -> int:
-    """How many parts a packed shuffle deals its entries to: enough for every task, and none above ``rows_per_part``."""
-    return max(4 * shuffle_partitions(spark), -(-rows // rows_per_part))
+    """How many parts a packed shuffle deals its entries to: one for each task, or more to keep to ``rows_per_part``."""
+    return max(shuffle_partitions(spark), -(-rows // rows_per_part))
 
 
 def packed(part: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -98,5 +98,4 @@ def by_part(dtypes: list[str], work: Callable[[list[np.ndarray]], Iterator[pa.Re
 
 def dealt(df: DataFrame, parts: int) -> DataFrame:
     """Packed rows brought together: all rows of a part in one task, one part after the other."""
-    partitions = max(shuffle_partitions(df.sparkSession), min(parts, parts // 4))
-    return df.repartition(partitions, "part").sortWithinPartitions("part")
+    return df.repartition(max(shuffle_partitions(df.sparkSession), parts // 4), "part").sortWithinPartitions("part")
