@@ -38,6 +38,8 @@ BLOCK_CLASSES = 3000
 BLOCK_SHINGLES = 4_000_000
 FLUSH_SHINGLES = 4_000_000
 PART_SHINGLES = 1_000_000
+#: Text keys that are sent to every task to spare the texts a shuffle, 8 bytes each; more of them are joined.
+BROADCAST_KEYS = 4_000_000
 #: Shingles with a value below this are counted first, a little over a quarter of all.
 SAMPLED_BELOW = int(0.27 * (1 << 64))
 
@@ -298,9 +300,11 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str | C
     classes = work.write(shingle_classes(rows, rows.schema["doc_id"].dataType.simpleString()))
     wide = shuffle_partitions(spark)
     maybe = work.write(_with_shared_sample(rows, classes, wide))
-    total = maybe.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = parts_for(spark, total, PART_SHINGLES)
-    texts = rows.join(maybe.select("text_key"), F.xxhash64("text") == F.col("text_key"), "left_semi").select("text")
+    count, total = maybe.agg(F.count("*"), F.sum("n_shingles")).first()
+    parts = parts_for(spark, total or 0, PART_SHINGLES)
+    keys = maybe.select("text_key")
+    keys = F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+    texts = rows.join(keys, F.xxhash64("text") == F.col("text_key"), "left_semi").select("text")
     shared = dealt(texts.mapInArrow(_dealt_shingles(parts, whole=True), packed_schema(3)), parts)
     shared = shared.mapInArrow(_shared_shingles(wide), packed_schema(4))
     candidates = work.write(
