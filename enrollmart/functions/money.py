@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 MONEY_TYPE = "decimal(12,2)"
 # decimal(12,2) holds values below this in absolute value.
 MONEY_LIMIT = 10_000_000_000
-# Extra projected terms allowed for semesters below zero before the fold refuses.
-_MAX_EXTRA_TERMS = 50
+# Factors held as literals; later ones are computed.
+_LITERAL_TERMS = 60
 
 
 def round_cents(col: Column) -> Column:
@@ -33,21 +34,18 @@ def growth_factors(rate: tuple[int, int], terms: int) -> list[float]:
 def projected_loss(fee: Column, semester: Column, dropped: Column, horizon: int, rate: tuple[int, int]) -> Column:
     """Sum over the remaining terms of fee * rate ** i, added in order, as a double.
 
-    Zero when the row is no dropout or no term remains.  The factors are
-    literals, so the fold stays in generated code; a semester so low that
-    the factors run out raises instead of silently truncating.
+    Zero when the row is no dropout or no term remains.  Any number of terms
+    is added; the fold ends where the factor itself leaves the range of a
+    double, since the sum is infinite from there on.
     """
-    factors = growth_factors(rate, horizon + 1 + _MAX_EXTRA_TERMS)
+    factors = growth_factors(rate, _LITERAL_TERMS)
+    growth = rate[0] / rate[1]
+    last = math.ceil(710 / math.log(growth)) if growth > 1 else 1_000_000
+    remaining = F.lit(horizon).cast("long") - semester
     powers = F.array(*[F.lit(p) for p in factors])
-    remaining = (F.lit(horizon) - semester).cast("int")
     fold = F.aggregate(
-        F.slice(powers, 1, F.greatest(remaining, F.lit(1))),
+        F.sequence(F.lit(1), F.greatest(F.least(remaining, F.lit(last)), F.lit(1)).cast("int")),
         F.lit(0.0),
-        lambda acc, p: acc + fee * p,
-    )
-    too_low = F.raise_error(F.concat(F.lit("semester too low for the projected loss: "), semester.cast("string")))
-    return (
-        F.when(~dropped | (remaining <= 0), F.lit(0.0))
-        .when(remaining > len(factors), too_low.cast("double"))
-        .otherwise(fold)
+        lambda acc, i: acc + fee * F.coalesce(F.get(powers, i - 1), F.pow(F.lit(growth), i)),
     )
+    return F.when(~dropped | (remaining <= 0), F.lit(0.0)).otherwise(fold)

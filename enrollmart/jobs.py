@@ -7,6 +7,8 @@ read the loaded star (``fact_enrollment``, ``dim_*``).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,7 +134,10 @@ def projected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_loss_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs ranked by revenue lost to dropout, straight from the cleaned rows."""
-    rows = _with_loss(standardize(spark, data_dir)).where(F.col("dropout_date") != F.lit(DATE_SENTINEL))
+    dropped = F.col("dropout_date") != F.lit(DATE_SENTINEL)
+    loss = measures.projected_loss_double("fee", "semester", dropped, LOSS_HORIZON, LOSS_RATE)
+    # A wide type keeps losses that no warehouse column could hold.
+    rows = standardize(spark, data_dir).where(dropped).withColumn("dropout_loss", loss.cast("decimal(28,2)"))
     return analytics.ranked_sums(rows, "program", "dropout_loss", "total_loss")
 
 
@@ -285,6 +290,16 @@ def dropout_debt_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dropout_debt_by_program(tables.given_star(spark, data_dir))
 
 
+def debt_at_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrears that dropouts left behind, each student counted once, per program and stratum."""
+    return reports.debt_at_dropout(tables.given_star(spark, data_dir))
+
+
+def dropout_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropouts per reason and semester level at which they happened."""
+    return reports.dropout_timing(tables.given_star(spark, data_dir))
+
+
 def loss_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected dropout loss per program, largest first."""
     return reports.loss_by_program(dropout_rows(spark, data_dir))
@@ -531,6 +546,11 @@ def warehouse_load(spark: SparkSession, data_dir: str, database: str = etl.DEFAU
     return warehouse.load_star(spark, tables.given_star(spark, data_dir), database).summary
 
 
-def etl_command(spark: SparkSession, data_dir: str, database: str = etl.DEFAULT_DATABASE) -> DataFrame:
-    """Raw rows to a loaded warehouse in one run, stage by stage; rows written per warehouse table."""
-    return etl.run(spark, tables.read_table(spark, data_dir, "enrollment_raw"), database)
+def etl_command(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = etl.DEFAULT_DATABASE,
+    process_date: _dt.date = etl.DEFAULT_PROCESS_DATE,
+) -> DataFrame:
+    """Raw rows to a loaded warehouse in one run dated ``process_date``; rows written per warehouse table."""
+    return etl.run(spark, tables.read_table(spark, data_dir, "enrollment_raw"), database, process_date)

@@ -24,6 +24,8 @@ from .dimensions import join_lookup
 
 HOT_ROWS = 200_000
 CHUNK_ROWS = 200_000
+# Sums in this type are the same in any grouping of the rows.
+EXACT = "decimal(28,6)"
 _HOT = "_hot"
 _CHUNK = "_chunk"
 
@@ -124,26 +126,25 @@ def reset_running_sum(
 
     A row where ``keep`` is false gets 0 and starts a new run; a row where it
     is true gets the previous row's total plus its own value.  The sum is
-    added in row order within each run, in doubles.  ``order`` ends with a
-    unique integer column; hot groups are chunked on the leading order
+    exact to six decimals, so it does not depend on how a group is split, and
+    comes back as a double.  ``order`` ends with a unique integer column; hot groups are chunked on the leading order
     columns and ranges of the last.
 
     Within a chunk every window runs on its own rows.  A small summary per
     hot chunk (whether it resets, and the total of the run it leaves open)
     gives each chunk the total carried into its first run, which is joined
-    back on the chunk's own partition keys.  In a hot group the carried
-    total is added to the chunk's partial sum, so the last binary digit may
-    differ from a strictly row-by-row sum of fractional values.
+    back on the chunk's own partition keys.
     """
     *lead, last = order
     chunk = F.floor(F.col(last) / chunk_rows)
-    base = df.withColumn("_value", value.cast("double")).withColumn("_keep", F.coalesce(keep, F.lit(False)))
+    base = df.withColumn("_value", value.cast(EXACT)).withColumn("_keep", F.coalesce(keep, F.lit(False)))
     tagged = _tag_chunks(base, [key], chunk, hot_rows)
     # Wrapped in a struct, a null order value still gives a non-null join key.
     lead_cols = [F.when(F.col(_HOT), F.struct(F.col(c).alias("v"))).alias(f"_lead_{c}") for c in lead]
     tagged = tagged.select("*", *lead_cols)
     parts = [key, *[f"_lead_{c}" for c in lead], _CHUNK]
-    kept_value = F.when(F.col("_keep"), F.col("_value")).otherwise(F.lit(0.0))
+    zero = F.lit(0).cast(EXACT)
+    kept_value = F.when(F.col("_keep"), F.col("_value")).otherwise(zero)
     within = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("_local_run", F.sum(F.when(~F.col("_keep"), 1).otherwise(0)).over(within))
     in_run = Window.partitionBy(*parts, "_local_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -171,6 +172,6 @@ def reset_running_sum(
     )
     carried = open_run.select(*parts, F.lag("_open", 1).over(across).alias("_carry"))
     totals = local.join(carried, parts, "left")
-    carry = F.when(F.col("_local_run") == 0, F.coalesce(F.col("_carry"), F.lit(0.0))).otherwise(F.lit(0.0))
-    total = carry + F.col("_local_total")
+    carry = F.when(F.col("_local_run") == 0, F.coalesce(F.col("_carry"), zero)).otherwise(zero)
+    total = (carry + F.col("_local_total")).cast("double")
     return totals.withColumn(out, F.when(F.col("_keep"), total).otherwise(F.lit(0.0))).select(*df.columns, out)

@@ -92,23 +92,57 @@ def loss_by_program(rows: DataFrame) -> DataFrame:
     return analytics.ranked_sums(rows, "program", "dropout_loss", "total_loss")
 
 
-def dropout_debt_by_program(star: dict[str, DataFrame]) -> DataFrame:
-    """Running arrears carried by dropout rows, per program: the unpaid part next to the projected loss.
+def _dropouts(star: dict[str, DataFrame]) -> DataFrame:
+    """Dropout rows of the fact with the student's id_number and stratum_key and the term's semester."""
+    fact = star["fact_enrollment"].where(F.col("dropout_date_key") != F.lit(DATE_KEY_SENTINEL))
+    fact = fact.select("fact_key", "student_key", "term_key", "program_key", "reason_key", "dropout_date_key", "debt")
+    students = star["dim_student"].select("student_key", "id_number", "stratum_key")
+    terms = star["dim_term"].select("term_key", "semester")
+    return fact.join(students, "student_key").join(terms, "term_key")
 
-    Reads the fact and the program lookup only (no student join): rows of a
-    dropout, their summed debt as a double, the rows among them in arrears,
-    ranked by debt, ties by program.
-    """
-    fact = star["fact_enrollment"].where(is_dropout_row()).select("program_key", "debt")
-    programs = _label(star["dim_program"], "program_key", "name", "program")
-    rows = join_lookup(fact, programs, fact["program_key"] == programs["_program_key"], "inner")
-    sums = rows.groupBy("program").agg(
+
+def _last_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each value of ``keys`` the row with the highest semester, ties to the largest fact_key."""
+    others = [c for c in rows.columns if c not in (*keys, "semester", "fact_key")]
+    last = rows.groupBy(*keys).agg(F.max(F.struct("semester", "fact_key", *others)).alias("last"))
+    return last.select(*keys, "last.*")
+
+
+def _debts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("dropouts"),
         F.count_if(F.col("debt") > 0).cast("long").alias("in_arrears"),
-        F.coalesce(F.sum("debt"), F.lit(0)).cast("double").alias("total_debt"),
+        F.coalesce(F.sum("debt"), F.lit(0)).cast("decimal(22,2)").alias("total_debt"),
     )
-    ranked = analytics.with_rank(sums, [F.col("total_debt").desc(), F.col("program").asc()])
-    return ranked.select("program", "dropouts", "in_arrears", "total_debt", "rank")
+
+
+def dropout_debt_by_program(star: dict[str, DataFrame]) -> DataFrame:
+    """Arrears that dropouts left behind in each program, next to the projected loss; largest first, ties by program.
+
+    The debt is a running total, so each student counts once per program, with the last dropout row there.
+    """
+    programs = star["dim_program"].select("program_key", F.col("name").alias("program"))
+    rows = _last_rows(_dropouts(star).join(programs, "program_key"), ["id_number", "program"])
+    sums = _debts(rows, ["program"]).withColumn("total_debt", F.col("total_debt").cast("double"))
+    return analytics.with_rank(sums, [F.col("total_debt").desc(), F.col("program").asc()])
+
+
+def debt_at_dropout(star: dict[str, DataFrame]) -> DataFrame:
+    """Arrears that dropouts left behind, per program and stratum; each student counts once, where the last row stands."""
+    programs = star["dim_program"].select("program_key", F.col("name").alias("program"))
+    strata = star["dim_stratum"].select("stratum_key", F.col("description").alias("stratum"))
+    rows = _dropouts(star).join(programs, "program_key").join(strata, "stratum_key")
+    return _debts(_last_rows(rows, ["id_number"]), ["program", "stratum"])
+
+
+def dropout_timing(star: dict[str, DataFrame]) -> DataFrame:
+    """Dropouts per reason and semester level, to see when each cause strikes.
+
+    A dropout date may stand on several rows of a student; the one with the highest semester tells when it happened.
+    """
+    reasons = star["dim_reason"].select("reason_key", F.col("kind").alias("reason"))
+    rows = _last_rows(_dropouts(star).join(reasons, "reason_key"), ["id_number", "dropout_date_key"])
+    return rows.groupBy("reason", "semester").agg(F.count(F.lit(1)).alias("dropouts"))
 
 
 def count_report(rows: DataFrame, label: str, how: str, limit: int | None) -> DataFrame:
@@ -154,7 +188,7 @@ def all_reports(rows: DataFrame) -> dict[str, DataFrame]:
     reports["dropouts_by_age_band"] = dropouts_by_age_band(rows)
     shares = dropout_shares(rows)
     for dimension in ("gender", "shift"):
-        reports[f"dropout_shares_{dimension}"] = shares.where(F.col("dimension") == dimension).drop("dimension")
+        reports[f"dropout_shares_{dimension}"] = shares.where(F.col("dimension") == dimension)
     return reports
 
 

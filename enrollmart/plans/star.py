@@ -138,6 +138,7 @@ def _fits(wide: DataFrame) -> dict:
         "gpa": F.abs(F.col("gpa")) < 99.95,
         "dropout_loss": F.abs(F.col("_loss")) < money.MONEY_LIMIT,
         "debt": F.abs(F.col("_debt")) < money.MONEY_LIMIT,
+        "fee": F.abs(F.col("fee")) < money.MONEY_LIMIT,
     }
 
 
@@ -163,7 +164,7 @@ def fact_table(wide: DataFrame) -> DataFrame:
 def decimal_overflow(wide: DataFrame) -> DataFrame:
     """(fact_key, src_row, column_name, value) for GPA and money values too large for their type."""
     fits = _fits(wide)
-    sources = {"gpa": F.col("gpa"), "dropout_loss": F.col("_loss"), "debt": F.col("_debt")}
+    sources = {"gpa": F.col("gpa"), "dropout_loss": F.col("_loss"), "debt": F.col("_debt"), "fee": F.col("fee")}
     cells = F.array(
         *[
             F.when(~fits[name], F.struct(F.lit(name).alias("column_name"), value.alias("value")))

@@ -1,11 +1,14 @@
--- Running arrears carried by dropout rows, per program, largest total first (ties by program).
-WITH g AS (
-  SELECT p.name AS program, COUNT(*) AS dropouts,
-         COUNT(*) FILTER (WHERE f.debt > 0) AS in_arrears,
-         CAST(COALESCE(SUM(f.debt), 0) AS DOUBLE) AS total_debt
-  FROM fact_enrollment f JOIN dim_program p ON f.program_key = p.program_key
-  WHERE COALESCE(f.dropout_date_key <> 39991231, TRUE)
-  GROUP BY p.name
+-- Arrears of each student's last dropout row per program, summed per program, largest total first (ties by program).
+WITH rows AS (
+  SELECT s.id_number, p.name AS program, f.debt,
+         ROW_NUMBER() OVER (PARTITION BY s.id_number, p.name ORDER BY t.semester DESC, f.fact_key DESC) AS back
+  FROM fact_enrollment f
+  JOIN dim_student s USING (student_key) JOIN dim_term t USING (term_key) JOIN dim_program p USING (program_key)
+  WHERE f.dropout_date_key <> 39991231
+), g AS (
+  SELECT program, COUNT(*) AS dropouts, COUNT(*) FILTER (WHERE debt > 0) AS in_arrears,
+         CAST(COALESCE(SUM(debt), 0) AS DOUBLE) AS total_debt
+  FROM rows WHERE back = 1 GROUP BY program
 )
 SELECT program, dropouts, in_arrears, total_debt,
        CAST(ROW_NUMBER() OVER (ORDER BY total_debt DESC, program) AS INTEGER) AS rank

@@ -1,7 +1,8 @@
 """Reading a folder of Parquet tables, and the run-scoped intermediate tables.
 
 Jobs take the folder that holds the tables (``<folder>/<name>.parquet``).
-The typed and standardized tables are written once per session and folder
+The typed and standardized tables are written once per session and state of
+the folder, so new input files are seen by the next call.  They are kept
 under the shared checkpoint folder and read back by every job that needs
 them, so a dozen reports over the cleaned data do not each re-run the
 cleaning stage.
@@ -9,10 +10,10 @@ cleaning stage.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators.partitioning import spread
 from .plans import standardize as std
@@ -31,12 +32,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def has_table(data_dir: str, name: str) -> bool:
-    return os.path.exists(table_path(data_dir, name))
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the table exists, in any store that Spark can read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def _memo_key(spark: SparkSession, data_dir: str, what: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, os.path.realpath(data_dir), what)
+    """Names a written table by session and by the files it was made from, with their sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return (spark.sparkContext.applicationId, f"{data_dir} {state[0]} {state[1]}", what)
 
 
 def _materialized(spark: SparkSession, data_dir: str, what: str, build) -> DataFrame:
@@ -109,7 +115,7 @@ def built_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def given_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The loaded star in this folder: every warehouse table present as ``<name>.parquet``."""
-    return {name: read_table(spark, data_dir, name) for name in STAR_TABLES if has_table(data_dir, name)}
+    return {name: read_table(spark, data_dir, name) for name in STAR_TABLES if has_table(spark, data_dir, name)}
 
 
 def materialize(spark: SparkSession, data_dir: str, what: str, build) -> DataFrame:
