@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .sampling import about
+from .workspace import Workspace
 
 #: Labelled documents used for fitting, at most about this many.
 FIT_ROWS = 12_000
@@ -181,6 +182,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     entries = rows.mapInArrow(_beginnings, "entry string, bad long, good long").groupBy("entry").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good")
     )
+    work = Workspace(docs.sparkSession, "lexicon")
+    entries = work.write(entries)
     # Only entries seen in enough toxic documents can pass the test; harmless words are looked up afterwards.
     tested = entries.count()
     top = entries.where(F.col("bad") * good > 4 * F.col("good") * bad).orderBy(F.desc("bad"), "entry").limit(20 * MAX_ENTRIES)
@@ -191,6 +194,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         words = entries.where(F.col("entry").endswith(" ") & (F.col("good") >= 3) & test)
         found = words.orderBy(F.desc("good"), "entry").limit(MAX_ENTRIES).collect()
         exceptions = [r["entry"] for r in found if (r["bad"] + 0.5) * good < (r["good"] + 0.5) * bad]
+    work.drop(entries)
     draft = Lexicon(weights, tuple(exceptions), (0.0, 0.0, 0.0))
     kinds = "total double, dense double, toxic int"
     measured = rows.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_measures(draft), kinds).collect()
