@@ -15,6 +15,7 @@ test is "unknown".
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -177,6 +178,12 @@ def licence_notices(docs: DataFrame, model: LicenceModel, text_col: str = "text"
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
     if speaking and max(model.intercepts[1:]) < model.intercepts[0]:
         hint = rf"(?i)(?<![a-z0-9])(?:{'|'.join(speaking)})(?![a-z0-9])"
-        lines = F.when(F.col(text_col).rlike(hint), F.filter(lines, lambda line: line.rlike(hint))).otherwise(F.array().cast("array<string>"))
+        # Plain substrings rule out most texts and lines at a fraction of the pattern's cost.
+        stems = [w for w in speaking if not any(other != w and other in w for other in speaking)]
+
+        def speaks(text: Column) -> Column:
+            return let(F.lower(text), lambda low: reduce(Column.__or__, map(low.contains, stems))) & text.rlike(hint)
+
+        lines = F.when(speaks(F.col(text_col)), F.filter(lines, speaks)).otherwise(F.array().cast("array<string>"))
     judged = F.transform(lines, lambda line: _judged(line, model))
     return docs.withColumn("notices", F.filter(judged, lambda n: n["family"] != "none"))
