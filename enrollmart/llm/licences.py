@@ -3,8 +3,8 @@
 A multinomial logistic regression with an L1 penalty weighs words and word
 pairs of known notices.  Most weights end at zero, so the model is a short
 map from terms to weights, and it is applied to whole documents with built-in
-functions only.  A paragraph without any term that speaks for a licence stays
-below the class "none", so only the others are scored.
+functions only.  Only paragraphs with a term that can lift them above the
+class "none" are scored.
 
 A family is reported when its probability passes a threshold calibrated on
 paragraphs kept out of the fit, and when the paragraph resembles one of the
@@ -167,16 +167,35 @@ def _judged(paragraph: Column, model: LicenceModel) -> Column:
     return let(words_of(paragraph), of)
 
 
+def telling_terms(model: LicenceModel) -> list[str]:
+    """Terms of which a paragraph needs at least one to speak for a licence.
+
+    All other terms together do not outweigh the lead of the class "none".
+    Single words are spared first, because they are common in ordinary text.
+    """
+    gains = {term: [w - own[0] for w in own[1:]] for term, own in model.weights.items()}
+    lead = [model.intercepts[0] - own - 1e-6 for own in model.intercepts[1:]]
+    telling = []
+    for term in sorted(gains, key=lambda t: (" " in t, max(gains[t]), t)):
+        left = [room - max(0.0, gain) for room, gain in zip(lead, gains[term])]
+        if min(left) < 0:
+            telling.append(term)
+        else:
+            lead = left
+    return telling
+
+
 def licence_notices(docs: DataFrame, model: LicenceModel, text_col: str = "text") -> DataFrame:
     """``docs`` with an array column ``notices`` of (family, probability, resemblance), in the order of the text.
 
     A paragraph is a line. Null and empty texts have no notices. An existing
     column ``notices`` is replaced.
     """
-    speaking = sorted({t.split()[0] for t, w in model.weights.items() if max(w[1:]) > w[0]})
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    if speaking and max(model.intercepts[1:]) < model.intercepts[0]:
-        hint = rf"(?i)(?<![a-z0-9])(?:{'|'.join(speaking)})(?![a-z0-9])"
+    if max(model.intercepts[1:]) < model.intercepts[0]:
+        # Most texts and lines hold no telling term, and one pattern rules them out unscored.
+        terms = "|".join(term.replace(" ", "[^a-z0-9]+") for term in telling_terms(model)) or "(?!)"
+        hint = rf"(?i)(?<![a-z0-9])(?:{terms})(?![a-z0-9])"
         lines = F.when(F.col(text_col).rlike(hint), F.filter(lines, lambda line: line.rlike(hint))).otherwise(F.array().cast("array<string>"))
     judged = F.transform(lines, lambda line: _judged(line, model))
     return docs.withColumn("notices", F.filter(judged, lambda n: n["family"] != "none"))
