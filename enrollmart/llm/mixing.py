@@ -22,7 +22,7 @@ from .workspace import Workspace, row_key
 BLOCK_WORDS = 128
 MAX_PASSES = 3
 WEIGHTS = (1, 2, 3)
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 GOLDEN = (math.sqrt(5) - 1) / 2
 
 
@@ -96,7 +96,7 @@ def schedule(sources: DataFrame) -> DataFrame:
     lines = shares.where("share > 0").select(
         "source_number", "low", (F.col("low") + F.col("share")).alias("high"),
         F.explode(F.sequence(F.floor(F.col("low") / width), F.floor((F.col("low") + F.col("share") - 1) / width))).alias("cell"),
-    )
+    )
     # Two factors keep the fraction exact to about 33 bits for a trillion slots.
     high, low = F.floor(F.col("id") / (1 << 20)), F.pmod("id", F.lit(1 << 20))
     point = F.pmod(high * math.fmod(GOLDEN * (1 << 20), 1) + low * GOLDEN, F.lit(1.0))
