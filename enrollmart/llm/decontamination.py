@@ -129,7 +129,7 @@ def find_leaks(
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row, pa.int64())), ids.take(pa.array(item, pa.int64())), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(score, pa.float64())],
                     ["doc_id", "item_id", "first_word", "n_words", "similarity"],
-                )
+                )
 
         return rows.mapInArrow(run, schema)
 

@@ -45,7 +45,7 @@ _LOOSE = {
     "phone": re.compile(r"\(?[0-9]{2,4}\)?[\x20./-][0-9]{3,4}[\x20./-]?[0-9]{3,4}(?![0-9])"),
     "card": re.compile(r"[0-9]{4}(?:[._/\x20-]{1,2}[0-9]{3,6}){2,4}(?![0-9])"),
     "ip": re.compile(r"[0-9]{1,3}(?:\[\.\][0-9]{1,3}|\x20?\.\x20?[0-9]{1,3}){3}(?![0-9])"),
-}
+}
 _HINTS = [re.compile(p, re.I) for p in ("mail|contact|write", r"\b(?:ip|host|server|address)", "card|visa|credit|pay", "phone|tel|call|fax|mobile")]
 
 
@@ -110,7 +110,7 @@ def traits(text: str, kind: str, start: int, end: int) -> list[float]:
         max((int(p) for p in parts if len(p) < 5), default=0), len(signs), len(set(signs)),
         bool(digits) and luhn(digits), "(" in body, before.isalnum(), after.isalnum(), before in "#$/.-_=:" and before != "",
         *(bool(hint.search(context)) for hint in _HINTS),
-    ]
+    ]
 
 
 def _rewritten(kind: str, body: str) -> Iterator[tuple[str, int]]:
@@ -220,7 +220,7 @@ def find(docs: DataFrame, judge: Judge, id_col: str = "doc_id", text_col: str =
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(x, pa.int64()) for x in counts.values()), pa.array(digests, pa.string()), pa.array(lists, pa.string())],
                 ["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "spans"],
-            )
+            )
 
     kinds = ", ".join(f"n_{kind} long" for kind in KINDS)
     return rows.mapInArrow(run, f"doc_id {id_type}, {kinds}, base_sha256 string, spans string")

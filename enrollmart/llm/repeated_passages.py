@@ -158,7 +158,7 @@ def _surroundings(parts: int):
                 around = data[np.clip(places, 0, len(data) - 1)]
                 around[(reach < -far[:, None]) | (reach >= WINDOW - near[:, None])] = 0
                 if len(at):
-                    columns = [grams, ids[row], at - offsets[row], near, far, np.ascontiguousarray(around).view(f"V{len(reach)}").ravel()]
+                    columns = [grams, ids[row], at - offsets[row], near, far, np.ascontiguousarray(around).view(f"V{len(reach)}").ravel()]
                     yield packed(grams % np.uint64(parts), columns)
 
     return run

@@ -49,7 +49,7 @@ RULES = (
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-[A-Za-z0-9]", lambda found: len(found) >= 20),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", r"\.eyJ[A-Za-z0-9_-]", lambda found: len(found) >= 40),
     Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN ", lambda found: True),
-)
+)
 KINDS = tuple(rule.kind for rule in RULES)
 
 
@@ -115,7 +115,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(x, pa.int64()) for x in counts.values()), pa.array(digests, pa.string()), pa.array(lists, pa.string())],
                 ["doc_id", *(f"n_{kind}" for kind in counts), "base_sha256", "spans"],
-            )
+            )
 
     kinds = ", ".join(f"n_{kind} long" for kind in BASE_KINDS)
     return rows.mapInArrow(run, f"doc_id {id_type}, {kinds}, base_sha256 string, spans string")

@@ -269,7 +269,7 @@ def _blocks(candidates: DataFrame, groups: DataFrame) -> DataFrame:
             F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
             "chunk", "class_key", "size", "shingles",
         )
-    )
+    )
 
 
 def _with_shared_sample(rows: DataFrame, classes: DataFrame, wide: int) -> DataFrame:

@@ -48,7 +48,7 @@ def document_lengths(blocks: DataFrame, separator: int, width: int) -> DataFrame
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(batch.column(1).to_pylist(), pa.int64()), pa.array(ends, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
                 ["file", "block", "ends", "size"],
-            )
+            )
 
     found = blocks.mapInArrow(run, "file string, block long, ends array<long>, size long")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,4 +66,4 @@ def document_lengths(blocks: DataFrame, separator: int, width: int) -> DataFrame
     return (
         found.select("file", "before", F.posexplode(F.arrays_zip(F.slice(starts, 1, F.size(ends)).alias("start"), ends.alias("end"))).alias("at", "d"))
         .select("file", (F.col("before") + F.col("at")).alias("document"), F.col("d.start").alias("first_token"), (F.col("d.end") - F.col("d.start")).alias("n_tokens"))
-    )
+    )

@@ -109,7 +109,7 @@ def _beginnings(batches):
             counts[""] += 0
         out = pa.RecordBatch.from_pydict(
             {"entry": pa.array(names, pa.string()), "bad": pa.array([toxic[n] for n in names], pa.int64()), "good": pa.array([other[n] for n in names], pa.int64())}
-        )
+        )
         toxic.clear()
         other.clear()
         return out
