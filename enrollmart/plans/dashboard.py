@@ -195,26 +195,75 @@ def risk_status(risk: DataFrame, limit: float = RISK_LIMIT) -> DataFrame:
     return agg.withColumn("verdict", verdict)
 
 
+def _kpi_items(star: dict[str, DataFrame], filtered: DataFrame) -> DataFrame:
+    """(kpi, label, rate, loss): a row per semester, per stratum and for the loss, from one pass over the fact.
+
+    Each fact row is joined to its student and stratum once and reduced to
+    (semester, stratum, student).  The reduced rows then count toward every
+    KPI that they belong to.
+    """
+    students = star["dim_student"].select(F.col("student_key").alias("_sk"), "id_number", "stratum_key")
+    strata = star["dim_stratum"].select(F.col("stratum_key").alias("_stk"), F.col("description").alias("stratum"))
+    students = join_lookup(students, strata, students["stratum_key"] == strata["_stk"], "left")
+    # A repeated dimension key repeats the fact row, whose loss must still count once.
+    copy = F.row_number().over(Window.partitionBy("_sk").orderBy("id_number", "stratum"))
+    students = students.where(F.col("_sk").isNotNull()).withColumn("_copy", copy)
+    rows = filtered.join(students, filtered["student_key"] == students["_sk"], "left")
+    reduced = rows.groupBy(
+        "semester", "stratum", "id_number", F.col("_sk").isNotNull().alias("_student"), F.col("_stk").isNotNull().alias("_stratum")
+    ).agg(
+        F.max(_is_dropout().cast("int")).alias("_dropout"),
+        F.sum(F.when(F.coalesce("_copy", F.lit(1)) == 1, F.col("dropout_loss"))).alias("_loss"),
+    )
+    none = F.lit(None)
+
+    def item(kpi: str, counts: Column, label: Column, entity: Column, loss: Column) -> Column:
+        fields = (F.lit(kpi).alias("kpi"), label.cast("string").alias("label"), entity.alias("entity"), loss.alias("loss"))
+        return F.when(counts, F.struct(*fields, F.col("_dropout").alias("dropout")))
+
+    no_loss = none.cast(reduced.schema["_loss"].dataType)
+    items = F.array(
+        item("rate", F.col("_student"), F.col("semester"), F.col("id_number"), no_loss),
+        item("risk", F.col("_student") & F.col("_stratum"), F.col("stratum"), F.col("id_number"), no_loss),
+        item("impact", F.lit(True), none, none.cast("string"), F.col("_loss")),
+    )
+    per_entity = (
+        reduced.select(F.explode(F.array_compact(items)).alias("item"))
+        .groupBy("item.kpi", "item.label", "item.entity")
+        .agg(F.max("item.dropout").alias("dropout"), F.sum("item.loss").alias("loss"))
+    )
+    rate = F.lit(100.0) * F.sum("dropout").cast("double") / F.count(F.lit(1)).cast("double")
+    return per_entity.groupBy("kpi", "label").agg(rate.alias("rate"), F.sum("loss").cast("double").alias("loss"))
+
+
 def dashboard_kpis(star: dict[str, DataFrame], program: str | None = None, semester: int | None = None) -> DataFrame:
-    """All KPI items and verdicts as (kpi, label, value, verdict) rows."""
-    filtered = filtered_enrollments(star, program, semester)
-    rates = dropout_rate_by_semester(star, filtered)
-    risk = risk_by_stratum(star, filtered)
-    impact = economic_impact(filtered)
-    none_s = F.lit(None).cast("string")
-    none_d = F.lit(None).cast("double")
-    parts = [
-        rates.select(F.lit("rate").alias("kpi"), F.col("semester").cast("string").alias("label"), F.col("rate").alias("value"), none_s.alias("verdict")),
-        risk.select(F.lit("risk").alias("kpi"), F.col("stratum").alias("label"), F.col("rate").alias("value"), none_s.alias("verdict")),
-        impact.select(F.lit("impact").alias("kpi"), none_s.alias("label"), F.col("economic_impact").alias("value"), none_s.alias("verdict")),
-        dropout_rate_status(rates).select(F.lit("rate_status").alias("kpi"), none_s.alias("label"), none_d.alias("value"), "verdict"),
-        economic_impact_status(impact).select(F.lit("impact_status").alias("kpi"), none_s.alias("label"), none_d.alias("value"), "verdict"),
-        risk_status(risk).select(F.lit("risk_status").alias("kpi"), none_s.alias("label"), none_d.alias("value"), "verdict"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All KPI items and verdicts as (kpi, label, value, verdict) rows.
+
+    The items are one per semester level and stratum, few enough for one row
+    that also holds the verdicts, so that nothing reads the fact twice.
+    """
+    items = _kpi_items(star, filtered_enrollments(star, program, semester))
+    kpi, no_text, no_number = F.col("kpi"), F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def row(name: Column, label: Column, value: Column, verdict: Column) -> Column:
+        return F.struct(name.alias("kpi"), label.alias("label"), value.alias("value"), verdict.alias("verdict"))
+
+    def met(condition: Column) -> Column:
+        return F.when(condition, F.lit(CUMPLE)).otherwise(F.lit(ALERTA))
+
+    totals = items.agg(
+        F.collect_list(F.when(kpi != "impact", row(kpi, F.col("label"), F.col("rate"), no_text))).alias("items"),
+        F.avg(F.when(kpi == "rate", F.col("rate"))).alias("mean_rate"),
+        F.max(F.when(kpi == "risk", F.col("rate"))).alias("max_risk"),
+        F.coalesce(F.sum("loss"), F.lit(0.0)).alias("impact"),
+    )
+    verdicts = F.array(
+        row(F.lit("impact"), no_text, F.col("impact"), no_text),
+        row(F.lit("rate_status"), no_text, no_number, met(F.col("mean_rate") <= RATE_TARGET)),
+        row(F.lit("impact_status"), no_text, no_number, met(F.col("impact") <= LOSS_CEILING)),
+        row(F.lit("risk_status"), no_text, no_number, met(F.col("max_risk").isNull() | (F.col("max_risk") <= RISK_LIMIT))),
+    )
+    return totals.select(F.explode(F.concat("items", verdicts)).alias("row")).select("row.*")
 
 
 def filter_options(star: dict[str, DataFrame]) -> DataFrame:

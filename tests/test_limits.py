@@ -60,7 +60,7 @@ def test_a_student_counts_once_with_the_last_dropout_row(spark):
         "dim_program": spark.createDataFrame([(1, "law")], "program_key long, name string"),
         "dim_stratum": spark.createDataFrame([(1, "1"), (2, "2")], "stratum_key long, description string"),
         "dim_reason": spark.createDataFrame([(1, "money"), (2, "health")], "reason_key long, kind string"),
-    }
+    }
     assert [tuple(r) for r in reports.dropout_debt_by_program(star).collect()] == [("law", 1, 1, 40.0, 1)]
     assert [tuple(r)[:4] for r in reports.debt_at_dropout(star).collect()] == [("law", "2", 1, 1)]
     assert [tuple(r) for r in reports.dropout_timing(star).collect()] == [("health", 3, 1)]
