@@ -300,6 +300,16 @@ def dropout_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dropout_timing(tables.given_star(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each starting year's students who are still enrolled at each semester level."""
+    return reports.cohort_retention(tables.given_star(spark, data_dir))
+
+
+def risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropout rate for every combination of two or three student attributes."""
+    return reports.risk_concentration(tables.given_star(spark, data_dir))
+
+
 def loss_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected dropout loss per program, largest first."""
     return reports.loss_by_program(dropout_rows(spark, data_dir))

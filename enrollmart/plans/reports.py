@@ -7,7 +7,9 @@ label so that results are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import analytics
@@ -20,6 +22,8 @@ WIDE_COLUMNS = (
     "program", "semester", "reason", "shift", "dropout_loss", "dropout_date_key",
 )
 
+PROFILE = ("gender", "stratum", "city", "occupation", "funding")
+
 AGE_BANDS = (
     ("15-20", 15, 20),
     ("21-25", 20, 25),
@@ -45,16 +49,8 @@ def _label(table: DataFrame, key: str, label: str, alias: str) -> DataFrame:
     return table.select(F.col(key).alias(f"_{alias}_key"), F.col(label).alias(alias))
 
 
-def enrollment_wide(star: dict[str, DataFrame]) -> DataFrame:
-    """Each fact row joined to its stored student version and every dimension but dates.
-
-    Inner joins, so a reference that matches nothing drops the row.  The
-    lookups and terms are broadcast after a size check; the student
-    dimension, which grows with the data, is a shuffle join.
-    """
-    fact = star["fact_enrollment"].select(
-        "student_key", "program_key", "term_key", "reason_key", "shift_key", "dropout_loss", "dropout_date_key"
-    )
+def _labelled_students(star: dict[str, DataFrame]) -> DataFrame:
+    """Student versions with the labels of gender, stratum, city, occupation and funding; unmatched ones are left out."""
     student = star["dim_student"].select(
         "student_key", "id_number", "age", "gender_key", "stratum_key", "city_key", "occupation_key", "funding_key"
     )
@@ -67,6 +63,20 @@ def enrollment_wide(star: dict[str, DataFrame]) -> DataFrame:
     ):
         dim = _label(star[table], key, label, alias)
         student = join_lookup(student, dim, student[key] == dim[f"_{alias}_key"], "inner")
+    return student
+
+
+def enrollment_wide(star: dict[str, DataFrame]) -> DataFrame:
+    """Each fact row joined to its stored student version and every dimension but dates.
+
+    Inner joins, so a reference that matches nothing drops the row.  The
+    lookups and terms are broadcast after a size check; the student
+    dimension, which grows with the data, is a shuffle join.
+    """
+    fact = star["fact_enrollment"].select(
+        "student_key", "program_key", "term_key", "reason_key", "shift_key", "dropout_loss", "dropout_date_key"
+    )
+    student = _labelled_students(star)
     wide = fact.join(student, "student_key", "inner")
     for table, key, label, alias in (
         ("dim_program", "program_key", "name", "program"),
@@ -145,6 +155,44 @@ def dropout_timing(star: dict[str, DataFrame]) -> DataFrame:
     return rows.groupBy("reason", "semester").agg(F.count(F.lit(1)).alias("dropouts"))
 
 
+def cohort_retention(star: dict[str, DataFrame]) -> DataFrame:
+    """Students of each studies-start year still enrolled at each semester level, and their percent of the cohort.
+
+    A student has reached every level up to the highest one enrolled in, so
+    one row per student is enough, and levels are spread only after counting.
+    """
+    fact = star["fact_enrollment"].select("student_key", "term_key", "studies_start_key")
+    students = star["dim_student"].select("student_key", "id_number")
+    terms = star["dim_term"].select("term_key", "semester").where("semester >= 1")
+    start = F.when(F.col("studies_start_key") != DATE_KEY_SENTINEL, F.col("studies_start_key"))
+    reached = fact.join(students, "student_key").join(terms, "term_key").groupBy("id_number").agg(
+        F.floor(F.min(start) / 10000).cast("int").alias("cohort"), F.max("semester").alias("highest")
+    )
+    ended = reached.where("cohort is not null").groupBy("cohort", "highest").agg(F.count(F.lit(1)).alias("students"))
+    levels = ended.select("cohort", F.explode(F.sequence(F.lit(1), F.col("highest").cast("int"))).alias("semester"), "students")
+    curve = levels.groupBy("cohort", "semester").agg(F.sum("students").alias("students"))
+    whole = F.max("students").over(Window.partitionBy("cohort"))
+    return curve.withColumn("retention", F.lit(100.0) * F.col("students") / whole)
+
+
+def risk_concentration(star: dict[str, DataFrame]) -> DataFrame:
+    """Dropout rate of distinct students for every combination of two or three profile attributes.
+
+    Attributes outside a combination are null.  Rows are reduced to one per
+    student and profile before they are spread over the combinations.
+    """
+    dropped = F.col("dropout_date_key").isNotNull() & (F.col("dropout_date_key") != DATE_KEY_SENTINEL)
+    fact = star["fact_enrollment"].select("student_key", dropped.cast("int").alias("dropped"))
+    people = fact.join(_labelled_students(star), "student_key").groupBy("id_number", *PROFILE).agg(F.max("dropped").alias("dropped"))
+    chosen = [names for size in (2, 3) for names in combinations(PROFILE, size)]
+    cells = [
+        F.struct(F.lit(i).alias("choice"), *((F.col(c) if c in names else F.lit(None).cast("string")).alias(c) for c in PROFILE))
+        for i, names in enumerate(chosen)
+    ]
+    spread = people.select("id_number", "dropped", F.explode(F.array(*cells)).alias("cell")).select("id_number", "dropped", "cell.*")
+    return analytics.distinct_rate(spread, ["choice", *PROFILE], "id_number", F.col("dropped") == 1).drop("choice")
+
+
 def count_report(rows: DataFrame, label: str, how: str, limit: int | None) -> DataFrame:
     return analytics.ranked_counts(rows, label, "dropouts", by_count=(how == "count"), limit=limit)
 
