@@ -3,10 +3,12 @@
 A single pass over a text's bytes tells which rules have a match anywhere.
 Only for those, in the few texts that have one, the rule's own table gives
 the exact stretches: leftmost, longest, and not overlapping within a kind.
+A private key's stretch goes on from its first line over the whole key.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,12 +22,13 @@ from .spans import Span, digest, listed, redacted
 
 @dataclass(frozen=True)
 class Rule:
-    """``hint`` matches inside every stretch that ``pattern`` and ``accepted`` let pass."""
+    """``hint`` matches inside every stretch that ``pattern`` and ``accepted`` let pass; ``rest`` continues the stretch."""
 
     kind: str
     pattern: str
     hint: str
     accepted: Callable[[bytes], bool]
+    rest: re.Pattern[bytes] | None = None
 
 
 def _long_value(found: bytes) -> bool:
@@ -39,6 +42,23 @@ _KEY = r"(?i:password|passwd|secret|token|api_?key)"
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _ASSIGN = rf"""{_KEY}["']?\x20*[:=]\x20*["']?{_VALUE}"""
 
+# What follows the first line of a private key. Its lines may be indented, quoted, commented or joined by escaped line
+# ends, as in source code and JSON. Possessive repeats keep the search linear.
+_BREAK = rb"(?:\\+[nr]|[\r\n])"
+_MARK = rb"""(?:\\+[nrt]|[\s"'`,;<>()#*|&%\\]|(?://|\+)(?=\s)|-(?!----[BE]))"""
+_FIELDS = rb"(?:" + _MARK + rb"*+[A-Za-z][A-Za-z-]*+:[^\r\n\\]{0,200}+)*+"
+_BASE64 = rb"[A-Za-z0-9+/=]"
+_KEY_REST = re.compile(
+    _FIELDS
+    + rb"(?:"
+    # Up to the END line, whatever the length of the lines.
+    + rb"(?:" + _MARK + rb"|" + _BASE64 + rb")*+-----END [A-Z ]*+-----"
+    # Without one, over full lines, and over shorter ones that are base64 as a whole or cut off by the text's end.
+    + rb"|(?:" + _MARK + rb"*+" + _BASE64 + rb"{40,}+"
+    + rb"|[^\S\r\n]*+[\"']?" + _BREAK + _MARK + rb"*+(?:(?:" + _BASE64 + rb"{4})++(?=[^\S\r\n]*+(?:[\"']|" + _BREAK + rb"|\Z))|" + _BASE64 + rb"++\Z))++"
+    + rb")"
+)
+
 BASE_KINDS = ("assign", "access", "hex")
 RULES = (
     Rule("assign", _ASSIGN + "+", _ASSIGN, _long_value),
@@ -48,7 +68,7 @@ RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]+", "gh[pousr]_[A-Za-z0-9]", lambda found: len(found) >= 40),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-[A-Za-z0-9]", lambda found: len(found) >= 20),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", r"\.eyJ[A-Za-z0-9_-]", lambda found: len(found) >= 40),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN ", lambda found: True),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN ", lambda found: True, _KEY_REST),
 )
 KINDS = tuple(rule.kind for rule in RULES)
 
@@ -81,6 +101,8 @@ class Scanner:
             while at < len(data):
                 end = automaton.longest(data, at) if first[data[at]] != dead else -1
                 if end > at and rule.accepted(data[at:end]):
+                    rest = rule.rest and rule.rest.match(data, end)
+                    end = rest.end() if rest else end
                     found.append((rule.kind, at, end))
                 at = max(end, at + 1)
         if len(data) == len(text):
