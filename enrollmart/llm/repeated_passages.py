@@ -15,7 +15,7 @@ array that is cut into independent parts:
    longest previous factor reaches the window's length.
 
 A text that occurs as a whole more than once is compared once; its rows are
-told apart afterwards by the number of copies.
+told apart afterwards by their ids.
 """
 
 from __future__ import annotations
@@ -257,13 +257,33 @@ def repeated_spans(docs: DataFrame, work: Workspace, text_col: str = "text") ->
     return work.write(dealt(repeats, parts).mapInArrow(_per_text(3), "text_key long, c0 binary, c1 binary, c2 binary"))
 
 
+def _whole_copies(rows: DataFrame) -> DataFrame:
+    """(text_key, first) of every text that several rows have: the smallest of their ids, nulls last, and how many rows have that id."""
+    same = rows.where(F.octet_length("text") >= WINDOW).groupBy("text_key", "doc_id").agg(F.count("*").alias("equal"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "equal"))
+    return same.groupBy("text_key").agg(first.alias("first"), F.sum("equal").alias("count")).where("count > 1").drop("count")
+
+
+def _later_copies(marked: DataFrame, copies: DataFrame) -> DataFrame:
+    """``marked`` with ``whole``: true on all rows of a text but one, that with the smallest id."""
+    first = F.coalesce(F.col("first.id").eqNullSafe(F.col("doc_id")), F.lit(False))
+    found = marked.withColumn("whole", F.col("first").isNotNull() & ~first)
+    if copies.where("first.equal > 1").isEmpty():
+        return found
+    # Rows with the same id and text cannot be told apart, so one of them is taken and counted out again.
+    alike = F.coalesce(first & (F.col("first.equal") > 1), F.lit(False))
+    taken = found.where(alike).dropDuplicates(["text_key"])
+    counted = F.explode(F.transform(F.sequence(F.lit(1), F.col("first.equal")), lambda k: k > 1))
+    return found.where(~alike).unionByName(taken.withColumn("whole", counted))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = True) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row; ``kept`` is what is left of the text's bytes.
 
     With ``keep_first`` the first place of a repeated window stays; texts are
-    in the order of their keys, and every row with a text that occurs as a
-    whole more than once keeps what its text keeps. Without it each byte of
-    every repeated window goes, and so do whole copies of at least a window.
+    in the order of their keys, and of whole copies of at least a window only
+    the row with the smallest id keeps what the text keeps. Without it each
+    byte of every repeated window goes, and so do all whole copies.
     Null and empty texts stay empty. Other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "repeats")
@@ -271,17 +291,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "text_key", F.xxhash64("text")
     )
     spans = repeated_spans(rows, work)
-    copies = rows.where(F.octet_length("text") >= WINDOW).groupBy("text_key").count().where("count > 1")
-    marks = spans.join(copies, "text_key", "full_outer")
+    if keep_first:
+        copies = work.write(_whole_copies(rows))
+        marked = _later_copies(rows.join(spans.join(copies, "text_key", "full_outer"), "text_key", "left"), copies)
+    else:
+        copies = rows.where(F.octet_length("text") >= WINDOW).groupBy("text_key").count().where("count > 1")
+        marked = rows.join(spans.join(copies, "text_key", "full_outer"), "text_key", "left").withColumn("whole", F.col("count").isNotNull())
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
-            ids, texts, copied, *found = (batch.column(i) for i in range(6))
+            ids, texts, whole, *found = (batch.column(i) for i in range(6))
             out = []
-            for text, many, start, end, kind in zip(texts.to_pylist(), copied.to_pylist(), *(x.to_pylist() for x in found)):
+            for text, copied, start, end, kind in zip(texts.to_pylist(), whole.to_pylist(), *(x.to_pylist() for x in found)):
                 text = (text or "").encode()
-                if many and not keep_first:
+                if copied:
                     gone = np.array([[0, len(text)]])
                 elif start is None:
                     gone = np.zeros((0, 2), np.int64)
@@ -299,8 +323,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return (
-        rows.join(marks, "text_key", "left")
-        .select("doc_id", "text", "count", "c0", "c1", "c2")
-        .mapInArrow(run, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return marked.select("doc_id", "text", "whole", "c0", "c1", "c2").mapInArrow(
+        run, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
