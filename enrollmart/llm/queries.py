@@ -13,8 +13,10 @@ from . import (
     quality_rules,
     repeated_passages,
     secret_scan,
+    sharding,
     similarity_join,
     toxicity,
+    whitening,
 )
 
 
@@ -88,3 +90,35 @@ def licence_families(spark: SparkSession, folder: str) -> DataFrame:
         best["probability"].alias("probability"),
         best["resemblance"].alias("resemblance"),
     )
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's place on the leading components, with what each component explains."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(rows)
+    explained = [float(e) for e in model.explained] if model else []
+    parts = whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows if model else 0).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents dealt to eight shards of near equal bytes, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit("text"), text).alias("b")).alias("same"),
+    )
+    dealt = sharding.balanced_shards(rows, F.col("size"), [F.col("same")])
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
