@@ -21,8 +21,8 @@ def round_cents(col: Column) -> Column:
 
 
 def to_money(col: Column) -> Column:
-    """Double to decimal(12,2); null when it does not fit."""
-    return F.when(F.abs(col) < MONEY_LIMIT, col.cast(MONEY_TYPE))
+    """Double to decimal(12,2); null when the rounded value does not fit."""
+    return col.try_cast(MONEY_TYPE)
 
 
 def growth_factors(rate: tuple[int, int], terms: int) -> list[float]:

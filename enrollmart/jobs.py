@@ -18,6 +18,7 @@ from .sources import csv_io, warehouse
 from .operators import analytics, cleaning, constraints, dimensions, measures
 from .plans import dashboard, etl, reports
 from .plans import standardize as std
+from .plans.star import Star
 from .schema import (
     DATE_COLUMNS,
     DATE_SENTINEL,
@@ -136,15 +137,14 @@ def raw_loss_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs ranked by revenue lost to dropout, straight from the cleaned rows."""
     dropped = F.col("dropout_date") != F.lit(DATE_SENTINEL)
     loss = measures.projected_loss_double("fee", "semester", dropped, LOSS_HORIZON, LOSS_RATE)
-    # A wide type keeps losses that no warehouse column could hold.
-    rows = standardize(spark, data_dir).where(dropped).withColumn("dropout_loss", loss.cast("decimal(28,2)"))
+    rows = standardize(spark, data_dir).where(dropped).withColumn("dropout_loss", loss)
     return analytics.ranked_sums(rows, "program", "dropout_loss", "total_loss")
 
 
 # ---------------------------------------------------------------- modeling
 
 
-def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _star(spark: SparkSession, data_dir: str) -> Star:
     return tables.built_star(spark, data_dir)
 
 
@@ -172,7 +172,7 @@ def term_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct student profile, keyed by student and first semester."""
-    return _star(spark, data_dir)["versions"].drop("active")
+    return _star(spark, data_dir)["versions"].drop("active", "created_key", "updated_key")
 
 
 def current_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,14 @@ def ranked_counts(df: DataFrame, label: str, out: str, by_count: bool = True, li
 
 
 def ranked_sums(df: DataFrame, label: str, value: str, out: str) -> DataFrame:
-    """Exact (decimal) sum of ``value`` per ``label`` as a double, largest first, ties by label."""
-    sums = df.groupBy(label).agg(F.sum(value).cast("double").alias(out))
+    """Sum of ``value`` per ``label`` as a double, largest first, ties by label.
+
+    Exact in cents, but for values too large for that, which are added as doubles.
+    """
+    cents = F.col(value).try_cast("decimal(28,2)")
+    beyond = F.sum(F.when(cents.isNull(), F.col(value).cast("double")))
+    total = F.coalesce(F.sum(cents).cast("double"), F.lit(0.0)) + F.coalesce(beyond, F.lit(0.0))
+    sums = df.groupBy(label).agg(F.when(F.count(value) > 0, total).alias(out))
     return with_rank(sums, [F.col(out).desc(), F.col(label).asc()]).select(label, out, "rank")
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key
-from ..functions.money import to_money
-from ..schema import DATE_COLUMNS, LOOKUPS, PROFILE_COLUMNS, date_key_of
+from ..functions.money import MONEY_TYPE, to_money
+from ..schema import DATE_COLUMNS, DECIMAL_SENTINEL, LOOKUPS, PROFILE_COLUMNS, date_key_of
 from .keys import dense_label_key, ordered_key
 
 # Largest lookup broadcast to every task; above it the join shuffles.
@@ -130,9 +130,13 @@ def term_dimension(df: DataFrame, semester: str, fee: str, first_order: Sequence
 
 
 def term_table(terms: DataFrame, process_date: _dt.date) -> DataFrame:
-    """The term dimension as loaded: fee as decimal(12,2) or null if it does not fit, always active, run-date audit keys."""
+    """The term dimension as loaded: fee as decimal(12,2), always active, run-date audit keys.
+
+    The column is required, so a fee too large for it counts as a missing one.
+    """
+    fee = F.coalesce(to_money(F.col("fee")), F.lit(DECIMAL_SENTINEL).cast(MONEY_TYPE))
     return audit_columns(
-        terms.select("term_key", F.col("semester").cast("int"), to_money(F.col("fee")).alias("fee")),
+        terms.select("term_key", F.col("semester").cast("int"), fee.alias("fee")),
         process_date,
         F.lit(True),
     ).select("term_key", "semester", "fee", "active", "created_key", "updated_key")

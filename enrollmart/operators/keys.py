@@ -37,20 +37,25 @@ def ordered_key(
     keys to be reproducible.  The result is checkpointed, so its lineage is
     cut and later actions do not re-run the sort.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
-        df.repartitionByRange(partitions, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn(_PART, F.spark_partition_id())
+    return row_keys(df.repartitionByRange(partitions, *order_cols).sortWithinPartitions(*order_cols), key, start)
+
+
+def row_keys(df: DataFrame, key: str, start: int = 1) -> DataFrame:
+    """Add ``key`` numbering the rows start, start + 1, ... in the order of their partitions.
+
+    The rows are checkpointed with their places, so the keys hold however often they are read.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = (
+        df.withColumn(_PART, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
         .checkpoint(eager=True)
     )
     # One row per partition, so the offsets are bounded by the partition count.
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PART,
         F.coalesce(
@@ -58,7 +63,7 @@ def ordered_key(
             F.lit(0),
         ).alias("_offset"),
     )
-    keyed = ranged.join(F.broadcast(offsets), _PART).withColumn(
+    keyed = placed.join(F.broadcast(offsets), _PART).withColumn(
         key, (F.col("_offset") + F.col(_LOCAL) + F.lit(start)).cast("long")
     )
     return keyed.drop(_PART, _LOCAL, "_offset")

@@ -24,8 +24,10 @@ from .dimensions import join_lookup
 
 HOT_ROWS = 200_000
 CHUNK_ROWS = 200_000
-# Sums in this type are the same in any grouping of the rows.
+# Sums in this type are the same in any grouping of the rows. Larger values count as the largest one,
+# which is beyond any amount that a warehouse column holds.
 EXACT = "decimal(28,6)"
+LARGEST = 1e15
 _HOT = "_hot"
 _CHUNK = "_chunk"
 
@@ -65,7 +67,8 @@ def fill_from_history(
     a unique integer column; chunks of hot groups are ranges of it.
     """
     tagged = _tag_chunks(df, [key], F.floor(F.col(order) / chunk_rows), hot_rows)
-    within = Window.partitionBy(key, _CHUNK).orderBy(order)
+    # The hot flag is part of the window's keys, so the summary below filters its rows before any window runs.
+    within = Window.partitionBy(key, _HOT, _CHUNK).orderBy(order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = tagged.select(
@@ -76,7 +79,7 @@ def fill_from_history(
     # Hot groups only: the last and first non-null value of each chunk.
     summary = (
         local.where(F.col(_HOT))
-        .groupBy(key, _CHUNK)
+        .groupBy(key, _HOT, _CHUNK)
         .agg(
             *[F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(order), F.col(c)))).alias(f"_last_{c}") for c in columns],
             *[F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(order), F.col(c)))).alias(f"_head_{c}") for c in columns],
@@ -85,6 +88,7 @@ def fill_from_history(
     across = Window.partitionBy(key).orderBy(_CHUNK)
     carried = summary.select(
         key,
+        _HOT,
         _CHUNK,
         *[
             F.last(F.col(f"_last_{c}")[c], ignorenulls=True)
@@ -100,7 +104,7 @@ def fill_from_history(
         ],
     )
     # Null keys are never tagged hot, so they have no summary row to miss.
-    joined = local.join(carried, [key, _CHUNK], "left")
+    joined = local.join(carried, [key, _HOT, _CHUNK], "left")
     filled = joined.select(
         *[
             F.coalesce(F.col(c), F.col(f"_ff_{c}"), F.col(f"_prev_{c}"), F.col(f"_gfirst_{c}"), F.col(f"_first_{c}")).alias(c)
@@ -127,8 +131,9 @@ def reset_running_sum(
     A row where ``keep`` is false gets 0 and starts a new run; a row where it
     is true gets the previous row's total plus its own value.  The sum is
     exact to six decimals, so it does not depend on how a group is split, and
-    comes back as a double.  ``order`` ends with a unique integer column; hot groups are chunked on the leading order
-    columns and ranges of the last.
+    comes back as a double.  Values beyond ``LARGEST`` count as that.
+    ``order`` ends with a unique integer column; hot groups are chunked on the
+    leading order columns and ranges of the last.
 
     Within a chunk every window runs on its own rows.  A small summary per
     hot chunk (whether it resets, and the total of the run it leaves open)
@@ -137,12 +142,14 @@ def reset_running_sum(
     """
     *lead, last = order
     chunk = F.floor(F.col(last) / chunk_rows)
-    base = df.withColumn("_value", value.cast(EXACT)).withColumn("_keep", F.coalesce(keep, F.lit(False)))
+    capped = F.greatest(F.least(value.cast("double"), F.lit(LARGEST)), F.lit(-LARGEST))
+    base = df.withColumn("_value", capped.cast(EXACT)).withColumn("_keep", F.coalesce(keep, F.lit(False)))
     tagged = _tag_chunks(base, [key], chunk, hot_rows)
     # Wrapped in a struct, a null order value still gives a non-null join key.
     lead_cols = [F.when(F.col(_HOT), F.struct(F.col(c).alias("v"))).alias(f"_lead_{c}") for c in lead]
     tagged = tagged.select("*", *lead_cols)
-    parts = [key, *[f"_lead_{c}" for c in lead], _CHUNK]
+    # The hot flag is part of the windows' keys, so the summary below filters its rows before any window runs.
+    parts = [key, _HOT, *[f"_lead_{c}" for c in lead], _CHUNK]
     zero = F.lit(0).cast(EXACT)
     kept_value = F.when(F.col("_keep"), F.col("_value")).otherwise(zero)
     within = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from .operators.partitioning import spread
 from .plans import standardize as std
+from .plans.star import Star
 from .schema import STAR_TABLES
-from .session import scratch_dir, write_side_by_side
+from .session import scratch_dir
 
 _LOCK = threading.RLock()
 _WRITTEN: dict[tuple[str, str, str], str] = {}
+_STARS: dict[tuple[str, str, str], Star] = {}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -78,39 +80,18 @@ def forget(spark: SparkSession) -> None:
     """Drop this session's memo (the written folders stay until the run's scratch is cleared)."""
     app = spark.sparkContext.applicationId
     with _LOCK:
-        for key in [k for k in _WRITTEN if k[0] == app]:
-            del _WRITTEN[key]
+        for memo in (_WRITTEN, _STARS):
+            for key in [k for k in memo if k[0] == app]:
+                del memo[key]
 
 
-def built_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The star built from this folder's enrollment_raw, written once per session.
-
-    Holds the twelve warehouse tables plus 'lookups' (dimension, label_key,
-    label), 'versions' (student versions with their current flag),
-    'fact_rows' (keys and measures by src_row) and 'overflow'.
-    """
-    from .plans.star import build_star, decimal_overflow, fact_rows
-
+def built_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star of this folder's enrollment_raw; each of its tables is built once per session, when first asked for."""
     key = _memo_key(spark, data_dir, "star")
     with _LOCK:
-        root = _WRITTEN.get(key)
-        if root is None:
-            root = scratch_dir(spark, "star")
-            star = build_star(standardized(spark, data_dir))
-            star.wide.write.mode("overwrite").parquet(f"{root}/wide")
-            wide = spark.read.parquet(f"{root}/wide")
-            parts = {name: df for name, df in star.tables.items() if name != "fact_enrollment"}
-            parts["fact_rows"] = fact_rows(wide)
-            parts["lookups"] = star.lookups
-            parts["versions"] = star.versions
-            parts["overflow"] = decimal_overflow(wide)
-            write_side_by_side({f"{root}/{name}": df for name, df in parts.items()})
-            spark.read.parquet(f"{root}/fact_rows").drop("src_row").write.mode("overwrite").parquet(
-                f"{root}/fact_enrollment"
-            )
-            _WRITTEN[key] = root
-    names = list(STAR_TABLES) + ["lookups", "versions", "fact_rows", "overflow", "wide"]
-    return {name: spark.read.parquet(f"{root}/{name}") for name in names}
+        if key not in _STARS:
+            _STARS[key] = Star(standardized(spark, data_dir))
+        return _STARS[key]
 
 
 def given_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from enrollmart.plans import dashboard, reports
 from enrollmart.plans import standardize as std
-from enrollmart.plans.star import build_star, fact_rows
+from enrollmart.plans.star import Star
 from enrollmart.schema import DATA_COLUMNS
 
 # src_row, student_id, semester, city, age, occupation, fee, gpa, in_arrears, dropout_date
@@ -67,12 +67,12 @@ def _star(spark, hot_rows=None, chunk_rows=None, partitions=8):
     skew = std.SkewSettings() if hot_rows is None else std.SkewSettings(hot_rows, chunk_rows)
     standardized = std.standardize_typed(std.type_raw_cells(golden_raw(spark)), skew)
     kwargs = {} if hot_rows is None else {"hot_rows": hot_rows, "chunk_rows": chunk_rows}
-    return standardized, build_star(standardized, dt.date(2024, 1, 1), **kwargs)
+    return standardized, Star(standardized, dt.date(2024, 1, 1), **kwargs)
 
 
 def _facts(standardized, star):
-    facts = fact_rows(star.wide).join(standardized.select("src_row", "semester", "city", "age"), "src_row")
-    current = star.versions.select("student_key", F.col("active").alias("current"))
+    facts = star["fact_rows"].join(standardized.select("src_row", "semester", "city", "age"), "src_row")
+    current = star["versions"].select("student_key", F.col("active").alias("current"))
     rows = facts.join(current, "student_key").orderBy("fact_key").collect()
     return [
         (r.fact_key, r.src_row, r.semester, r.city, r.age, r.student_key, r.current, r.term_key, str(r.debt), str(r.dropout_loss))
@@ -95,7 +95,7 @@ def test_golden_facts(spark, hot_rows, chunk_rows, partitions):
 
 def test_golden_summary_and_kpis(spark):
     _, star = _star(spark)
-    tables = star.tables
+    tables = star
     filtered = dashboard.filtered_enrollments(tables)
     totals = dashboard.summary_totals(filtered).first()
     assert totals.total_servicios == 9
@@ -113,7 +113,7 @@ def test_golden_summary_and_kpis(spark):
 
 def test_golden_reports(spark):
     _, star = _star(spark)
-    rows = reports.dropout_rows(reports.enrollment_wide(star.tables))
+    rows = reports.dropout_rows(reports.enrollment_wide(star))
     cities = {r.city: r.dropouts for r in reports.count_report(rows, "city", "count", 10).collect()}
     assert cities == {"sin definir": 2, "bogota": 1, "medellin": 1}
     bands = {r.age_band: r.dropouts for r in reports.dropouts_by_age_band(rows).collect()}
@@ -122,10 +122,10 @@ def test_golden_reports(spark):
 
 def test_golden_terms_and_versions(spark):
     _, star = _star(spark)
-    terms = [(r.term_key, r.semester, r.fee) for r in star.tables["dim_term"].orderBy("term_key").collect()]
+    terms = [(r.term_key, r.semester, r.fee) for r in star["dim_term"].orderBy("term_key").collect()]
     assert terms[:3] == [(1, 1, Decimal("1000000.00")), (2, 2, Decimal("2000000.00")), (3, 3, Decimal("1000000.00"))]
     assert terms[-2:] == [(8, 10, Decimal("1000000.00")), (9, -1, Decimal("1000000.00"))]
-    versions = star.versions.orderBy("student_key").collect()
+    versions = star["versions"].orderBy("student_key").collect()
     assert [v.student_key for v in versions] == [1, 2, 3, 4, 5, 6]
     assert [v.active for v in versions] == [False, True, False, False, True, True]
 

@@ -46,12 +46,16 @@ def test_reject_report_matches_brute_force(spark, odd_dir):
     raw = _raw(odd_dir)
     typed = brute.typed_rows(raw)
     typed["source_file"] = raw.set_index("src_row").loc[typed["src_row"], "source_file"].to_numpy()
+    # A workbook's rows follow each other, and the sheet's first line is the header.
+    typed["line"] = typed["src_row"] - typed.groupby("source_file")["src_row"].transform("min") + 2
     rejected = typed[typed["reject_reason"].notna()]
     expected = (
-        rejected.groupby(["source_file", "reject_reason"])["src_row"]
-        .agg(rows="count", first_src_row="min", last_src_row="max")
+        rejected.groupby(["source_file", "reject_reason"])["line"]
+        .agg(rows="count", first_line="min", last_line="max")
         .reset_index()
+        .sort_values(["rows", "source_file", "reject_reason"], ascending=[False, True, True])
     )
+    expected["rank"] = range(1, len(expected) + 1)
     typed_df = std.type_raw_cells(spark.read.parquet(os.path.join(odd_dir, "enrollment_raw.parquet")))
     actual = etl.reject_report(typed_df).toPandas()
     assert len(expected) > 0
