@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import tables
-from .session import scratch_dir
+from .session import scratch_dir, write_side_by_side
 from .sources import csv_io, warehouse
 from .operators import analytics, cleaning, constraints, dimensions, measures
-from .plans import dashboard, etl, reports
+from .plans import dashboard, etl, identities, repair, reports, stored_rates, students
 from .plans import standardize as std
 from .plans.star import Star
 from .schema import (
@@ -119,6 +119,11 @@ def parse_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_boolean(standardize(spark, data_dir), ["in_arrears"]).select(ORDER_COL, "in_arrears")
 
 
+def recover_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The student id of every raw row, recovered by name and birth date where only a placeholder was typed."""
+    return identities.recover_student_ids(tables.typed_raw(spark, data_dir))
+
+
 # ---------------------------------------------------------------- measures
 
 
@@ -310,6 +315,16 @@ def risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_concentration(tables.given_star(spark, data_dir))
 
 
+def silent_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students who stopped enrolling without a dropout date or a degree, with the revenue lost."""
+    return students.silent_leavers(tables.given_star(spark, data_dir))
+
+
+def next_term_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students to expect back next term and the fees they bring, per program."""
+    return students.next_term_outlook(tables.given_star(spark, data_dir))
+
+
 def loss_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected dropout loss per program, largest first."""
     return reports.loss_by_program(dropout_rows(spark, data_dir))
@@ -429,6 +444,12 @@ def approx_dropout_rate_by_semester(spark: SparkSession, data_dir: str) -> DataF
     return dashboard.approx_dropout_rate_by_semester(tables.given_star(spark, data_dir))
 
 
+def stored_dashboard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropout rate of every filter of program, semester and stratum, answered from the stored summary."""
+    star = tables.given_star(spark, data_dir)
+    return stored_rates.rates(tables.materialize(spark, data_dir, "dashboard_summary", lambda: stored_rates.summarize(star)))
+
+
 def economic_impact(spark: SparkSession, data_dir: str, program: str | None = None, semester: int | None = None) -> DataFrame:
     """KPI 2: total projected loss."""
     return dashboard.economic_impact(_filtered(spark, data_dir, program, semester)[1])
@@ -556,6 +577,15 @@ def warehouse_load(spark: SparkSession, data_dir: str, database: str = etl.DEFAU
     return warehouse.load_star(spark, tables.given_star(spark, data_dir), database).summary
 
 
+def repair_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the loaded star, write every part of the repair, and return the repaired fact."""
+    repaired = repair.repair_star(tables.given_star(spark, data_dir))
+    target = out_dir or scratch_dir(spark, "repair_star")
+    parts = {"fact_enrollment": repaired.fact, "dim_student": repaired.students, "set_aside": repaired.set_aside, "report": repaired.report}
+    write_side_by_side({f"{target}/{name}": part for name, part in parts.items()})
+    return spark.read.parquet(f"{target}/fact_enrollment")
+
+
 def etl_command(
     spark: SparkSession,
     data_dir: str,

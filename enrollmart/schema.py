@@ -84,6 +84,8 @@ class ColumnSpec:
     required: bool = False  # NOT NULL
     max_length: int | None = None  # VARCHAR(n), in characters
     references: str | None = None  # referenced table
+    default: str | None = None     # value when a delivery lacks the column
+    serial: bool = False           # numbered when a delivery lacks the column
 
 
 @dataclass(frozen=True)
@@ -154,7 +156,7 @@ STUDENT_SPEC = TableSpec("dim_student", (
 ) + _audit())
 
 FACT_SPEC = TableSpec("fact_enrollment", (
-    ColumnSpec("fact_key", "bigint", True),
+    ColumnSpec("fact_key", "bigint", True, serial=True),
     ColumnSpec("student_key", "bigint", references="dim_student"),
     ColumnSpec("program_key", "bigint", references="dim_program"),
     ColumnSpec("term_key", "bigint", references="dim_term"),
@@ -166,8 +168,8 @@ FACT_SPEC = TableSpec("fact_enrollment", (
     ColumnSpec("term_end_key", "int", references="dim_date"),
     ColumnSpec("gpa", "decimal(3,1)"),
     ColumnSpec("failed_courses", "string", False, 50),
-    ColumnSpec("dropout_loss", "decimal(12,2)"),
-    ColumnSpec("debt", "decimal(12,2)"),
+    ColumnSpec("dropout_loss", "decimal(12,2)", default="0.00"),
+    ColumnSpec("debt", "decimal(12,2)", default="0.00"),
 ) + _audit())
 
 # Tables in load order: every table comes after the tables it references.

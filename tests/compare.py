@@ -13,6 +13,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, pd.Timestamp) and v == v.normalize():
+        return v.date()
     if isinstance(v, decimal.Decimal):
         return float(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
