@@ -1,18 +1,18 @@
 """Text canonicalization as native Spark expressions.
 
-Spark has no Unicode normalization function, so accent removal is a
-``translate`` map built once on the driver from ``unicodedata``: every
-character whose canonical decomposition (NFD) is one base character plus
-combining marks maps to that base character, and a character that is only
-combining marks maps to nothing.  Stand-alone combining marks (category Mn)
-are removed with a regex.  ``translate`` cannot expand one character into
-several, so characters that decompose into more than one base character
-(Hangul syllables, for example) are left as they are.
+Spark has no Unicode normalization function, so canonical decomposition (NFD)
+followed by the deletion of combining marks is built from ``unicodedata``.
+Plain ASCII text, most of what there is, needs none of it and is passed on.
+Characters that reduce to one base character go through one ``translate``
+map.  The rest reduce to several: Hangul syllables, whose parts follow from
+arithmetic, and a short list of others.  Only texts that hold such a character
+are taken apart.
 """
 
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -57,20 +57,57 @@ def accent_map() -> tuple[str, str]:
     return "".join(src) + "".join(drop), "".join(dst)
 
 
+@functools.lru_cache(maxsize=1)
+def expansions() -> dict[str, str]:
+    """Characters that ``translate`` cannot reduce, but for Hangul: to several base characters, or beyond U+FFFF."""
+    found = {}
+    for code in (*range(0x00C0, 0xAC00), *range(0xD7A4, 0xD800), *range(0xE000, sys.maxunicode + 1)):
+        ch = chr(code)
+        decomposed = unicodedata.normalize("NFD", ch)
+        base = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
+        if decomposed != ch and (len(base) > 1 or code > 0xFFFF):
+            found[ch] = base
+    return found
+
+
+def _code_unit(number: Column) -> Column:
+    """The character with the given code below U+10000."""
+    return F.decode(F.unhex(F.lpad(F.hex(number), 4, "0")), "UTF-16BE")
+
+
+def _expanded(col: Column) -> Column:
+    """Hangul syllables and the characters of :func:`expansions` replaced by their base characters."""
+    others = F.create_map(*(F.lit(part) for pair in expansions().items() for part in pair))
+
+    def reduced(ch: Column) -> Column:
+        syllable = F.ascii(ch) - 0xAC00
+        tail = syllable % 28
+        parts = F.concat(
+            _code_unit(0x1100 + F.floor(syllable / 588)),
+            _code_unit(0x1161 + F.floor(syllable % 588 / 28)),
+            F.when(tail > 0, _code_unit(0x11A7 + tail)).otherwise(""),
+        )
+        return F.when(syllable.between(0, 11171), parts).otherwise(F.coalesce(F.try_element_at(others, ch), ch))
+
+    return F.array_join(F.transform(F.split(col, ""), reduced), "")
+
+
 def strip_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace (a character-set trim, no regex)."""
     return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def base_letters(col: Column) -> Column:
-    """Decomposable characters replaced by their base character; stand-alone marks stay."""
+    """Decomposable characters replaced by their base characters; stand-alone marks stay."""
     src, dst = accent_map()
-    return F.translate(col, src, dst)
+    rare = r"[\x{AC00}-\x{D7A3}" + "".join(f"\\x{{{ord(c):X}}}" for c in expansions()) + "]"
+    is_ascii = F.octet_length(col) == F.char_length(col)
+    return F.when(is_ascii, col).when(col.rlike(rare), F.translate(_expanded(col), src, dst)).otherwise(F.translate(col, src, dst))
 
 
 def fold_accents(col: Column) -> Column:
     """Canonical decomposition followed by deletion of combining marks."""
-    return F.regexp_replace(base_letters(col), r"\p{Mn}", "")
+    return F.when(F.octet_length(col) == F.char_length(col), col).otherwise(F.regexp_replace(base_letters(col), r"\p{Mn}", ""))
 
 
 def _trimmed_lower(col: Column) -> Column:
@@ -89,4 +126,7 @@ def normalize_text(col: Column) -> Column:
     Combining marks are not a-z, 0-9 or whitespace, so the one deletion
     removes them together with punctuation.
     """
-    return F.regexp_replace(base_letters(_trimmed_lower(col)), _NOT_WORD, "")
+    lowered = _trimmed_lower(col)
+    # Other characters are deleted anyway, so only letters with one base letter matter here.
+    letters = F.when(F.octet_length(lowered) == F.char_length(lowered), lowered).otherwise(F.translate(lowered, *accent_map()))
+    return F.regexp_replace(letters, _NOT_WORD, "")
