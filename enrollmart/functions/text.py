@@ -12,6 +12,7 @@ are taken apart.
 from __future__ import annotations
 
 import functools
+import re
 import sys
 import unicodedata
 
@@ -31,6 +32,8 @@ WHITESPACE_CHARS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 _NOT_WORD = rf"[^a-z0-9{WHITESPACE_CLASS}]"
+# What that class holds of ASCII; translate deletes it several times faster than a regex.
+_ASCII_MARKS = "".join(c for c in map(chr, range(128)) if not re.match(r"[a-z0-9\s]", c))
 
 
 @functools.lru_cache(maxsize=1)
@@ -127,6 +130,7 @@ def normalize_text(col: Column) -> Column:
     removes them together with punctuation.
     """
     lowered = _trimmed_lower(col)
-    # Other characters are deleted anyway, so only letters with one base letter matter here.
-    letters = F.when(F.octet_length(lowered) == F.char_length(lowered), lowered).otherwise(F.translate(lowered, *accent_map()))
-    return F.regexp_replace(letters, _NOT_WORD, "")
+    is_ascii = F.octet_length(lowered) == F.char_length(lowered)
+    # Characters with several base characters are deleted anyway, so the one map is enough here.
+    folded = F.regexp_replace(F.translate(lowered, *accent_map()), _NOT_WORD, "")
+    return F.when(is_ascii, F.translate(lowered, _ASCII_MARKS, "")).otherwise(folded)
