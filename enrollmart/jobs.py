@@ -16,7 +16,7 @@ from . import tables
 from .session import scratch_dir, write_side_by_side
 from .sources import csv_io, warehouse
 from .operators import analytics, cleaning, constraints, dimensions, measures
-from .plans import dashboard, etl, identities, repair, reports, stored_rates, students
+from .plans import dashboard, etl, forecast, identities, repair, reports, stored_rates, students
 from .plans import standardize as std
 from .plans.star import Star
 from .schema import (
@@ -320,6 +320,11 @@ def silent_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.silent_leavers(tables.given_star(spark, data_dir))
 
 
+def dropout_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enrolled student's probability of dropping out within a year."""
+    return forecast.dropout_risk_forecast(tables.given_star(spark, data_dir))
+
+
 def next_term_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students to expect back next term and the fees they bring, per program."""
     return students.next_term_outlook(tables.given_star(spark, data_dir))

@@ -46,6 +46,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/enrollmart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in any store that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_side_by_side(targets: dict[str, DataFrame], fmt: str = "parquet") -> None:
     """Write each DataFrame to its path (replacing it), several jobs at a time; raise the first failure."""
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:

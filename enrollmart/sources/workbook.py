@@ -4,15 +4,18 @@ There is no Excel data source in Spark, so the files are listed and loaded
 with the ``binaryFile`` source and each one is parsed inside ``mapInPandas``
 with the standard library's ``zipfile`` and ``xml.etree`` (a workbook is a
 zip of XML parts).  A workbook cannot be split, so the parallelism is one
-task per file; the rows of one file stay in one task.  The first row is the
-header; every cell is returned as its stored text, blank cells as null.
+task per file.  Its sheet is read as a stream and handed on in batches of
+rows, so memory holds the compressed file, its table of shared texts and one
+batch, however long the sheet is.  The first row is the header; every cell is
+returned as its stored text, blank cells as null.
 """
 
 from __future__ import annotations
 
 import io
-import sys
+import itertools
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
@@ -29,6 +32,7 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+BATCH_ROWS = 10_000
 
 
 def _unescape(text: str) -> str:
@@ -59,38 +63,68 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook names no first sheet")
 
 
-def parse_first_sheet(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as lists of cell text (None for blank), in sheet order."""
+def _closed(part, tag: str) -> Iterator[ET.Element]:
+    """The elements called ``tag`` of an XML part as they end; each is forgotten once the next one is asked for."""
+    steps = ET.iterparse(part, events=("start", "end"))
+    parents: list[ET.Element] = []
+    for event, node in steps:
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == tag:
+            yield node
+            node.clear()
+            if parents:
+                parents[-1].remove(node)
+
+
+def _cell_text(cell: ET.Element, shared: Sequence[str]) -> str | None:
+    kind, value = cell.get("t"), cell.find(f"{_MAIN}v")
+    if kind == "inlineStr":
+        node = cell.find(f"{_MAIN}is")
+        return _unescape(_text_of(node)) if node is not None else None
+    if value is None or value.text is None:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    return _unescape(value.text) if kind == "str" else value.text
+
+
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """The first sheet's rows in order, as lists of cell text (None for blank); rows left out of the file are empty."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si"):
-                shared.append(_unescape(_text_of(si)))
-        sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-    rows: list[list[str | None]] = []
-    for row in sheet.iter(f"{_MAIN}row"):
-        index = int(row.get("r")) - 1 if row.get("r") else len(rows)
-        while len(rows) < index:
-            rows.append([])
-        cells: dict[int, str | None] = {}
-        for pos, cell in enumerate(row.iter(f"{_MAIN}c")):
-            ref = cell.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-            kind = cell.get("t")
-            value_node = cell.find(f"{_MAIN}v")
-            if kind == "inlineStr":
-                node = cell.find(f"{_MAIN}is")
-                value = _unescape(_text_of(node)) if node is not None else None
-            elif kind == "s":
-                value = shared[int(value_node.text)] if value_node is not None else None
-            elif value_node is not None and value_node.text is not None:
-                value = _unescape(value_node.text) if kind == "str" else value_node.text
-            else:
-                value = None
-            cells[col] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+            with zf.open("xl/sharedStrings.xml") as part:
+                shared = [_unescape(_text_of(si)) for si in _closed(part, f"{_MAIN}si")]
+        done = 0
+        with zf.open(_first_sheet_path(zf)) as part:
+            for row in _closed(part, f"{_MAIN}row"):
+                for _ in range(done, int(row.get("r") or done + 1) - 1):
+                    done += 1
+                    yield []
+                cells: dict[int, str | None] = {}
+                for place, cell in enumerate(row.iter(f"{_MAIN}c")):
+                    ref = cell.get("r")
+                    cells[_column_index(_CELL_REF.match(ref).group(1)) if ref else place] = _cell_text(cell, shared)
+                done += 1
+                yield [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
+
+
+def workbook_batches(name: str, content: bytes, columns: Sequence[str], batch_rows: int = BATCH_ROWS) -> Iterator[pd.DataFrame]:
+    """The named columns of a workbook's first sheet, at most ``batch_rows`` rows at a time."""
+    rows = sheet_rows(content)
+    header = next(rows, None)
+    if header is None:
+        return
+    place = {h or "": i for i, h in enumerate(header)}
+    places = [place.get(c, len(header)) for c in columns]
+    first = 1
+    while batch := list(itertools.islice(rows, batch_rows)):
+        cells = {c: [r[i] if i < len(r) and i < len(header) else None for r in batch] for c, i in zip(columns, places)}
+        yield pd.DataFrame({"source_file": name, "line": range(first, first + len(batch)), **cells})
+        first += len(batch)
 
 
 def _parse_files(batches: Iterator[pd.DataFrame], root: str, columns: Sequence[str]) -> Iterator[pd.DataFrame]:
@@ -99,23 +133,9 @@ def _parse_files(batches: Iterator[pd.DataFrame], root: str, columns: Sequence[s
             at = path.find(root + "/")
             name = path[at + len(root) + 1:] if at >= 0 else path
             try:
-                rows = parse_first_sheet(bytes(content))
-            except Exception as exc:  # any failure to open or read the zip or XML
-                raise ValueError(f"cannot open workbook {name}: {exc}") from exc
-            if not rows:
-                continue
-            header = [h if h is not None else "" for h in rows[0]]
-            position = {h: i for i, h in enumerate(header)}
-            out = {"source_file": [], "line": []}
-            for c in columns:
-                out[c] = []
-            for line, values in enumerate(rows[1:], start=1):
-                out["source_file"].append(name)
-                out["line"].append(line)
-                for c in columns:
-                    i = position.get(c)
-                    out[c].append(values[i] if i is not None and i < len(values) else None)
-            yield pd.DataFrame(out)
+                yield from workbook_batches(name, bytes(content), columns)
+            except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError) as exc:
+                raise ValueError(f"cannot read workbook {name}: {exc}") from exc
 
 
 def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from .operators.partitioning import spread
 from .plans import standardize as std
 from .plans.star import Star
 from .schema import STAR_TABLES
-from .session import scratch_dir
+from .session import path_exists, scratch_dir
 
 _LOCK = threading.RLock()
 _WRITTEN: dict[tuple[str, str, str], str] = {}
@@ -36,8 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the table exists, in any store that Spark can read."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return path_exists(spark, table_path(data_dir, name))
 
 
 def _memo_key(spark: SparkSession, data_dir: str, what: str) -> tuple[str, str, str]:
