@@ -35,7 +35,8 @@ PRECISION = 0.98
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# A run of digits is tried once, from its start, so long ones take linear time.
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile("[0-9]")
@@ -113,6 +114,16 @@ def traits(text: str, kind: str, start: int, end: int) -> list[float]:
     ]
 
 
+def _impossible(kind: str, body: str) -> bool:
+    """Whether a proposal cannot be what its kind says, whatever stands around it."""
+    digits = _digits(body)
+    if kind == "ip":
+        return any(int(part) > 255 for part in re.findall("[0-9]+", body))
+    if kind == "card":
+        return not (14 <= len(digits) <= 19 and luhn(digits))
+    return kind == "email" and body.rstrip()[-1:].isdigit()
+
+
 def _rewritten(kind: str, body: str) -> Iterator[tuple[str, int]]:
     """Looser spellings of a true stretch (1), and the same with what makes it valid broken (0)."""
     digits = _digits(body)
@@ -149,7 +160,8 @@ def _examples(batches):
                     rows.append(traits(text[:start] + body + text[end:], kind, start, start + len(body)))
                     truth.append(label)
             for kind, start, end in proposals(text):
-                if not any(a < end and start < b for _, a, b in base):
+                # Real data that the fixed rules miss is what the trees shall find, so only failed formats count as wrong.
+                if _impossible(kind, text[start:end]) and not any(a < end and start < b for _, a, b in base):
                     rows.append(traits(text, kind, start, end))
                     truth.append(0)
         yield pa.RecordBatch.from_arrays(
@@ -181,7 +193,9 @@ class Judge:
 def fit_judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Judge:
     """A judge from about ``FIT_DOCS`` documents at most; without examples of both sorts it accepts nothing."""
     sample = about(docs, FIT_DOCS, id_col).select(text_col)
-    found = sample.mapInArrow(_examples, "traits array<double>, truth long").limit(FIT_EXAMPLES).toPandas()
+    examples = sample.mapInArrow(_examples, "traits array<double>, truth long")
+    # A hash decides which examples are taken, so the model does not depend on how files are split.
+    found = examples.orderBy(F.xxhash64("traits", "truth"), "truth").limit(FIT_EXAMPLES).toPandas()
     if found["truth"].nunique() < 2:
         return Judge(None, {})
     x, y = np.array(found["traits"].tolist(), float), found["truth"].to_numpy()

@@ -34,22 +34,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window of five words that occurs at least twice."""
-    bits = F.length(F.bin(F.size(words)))
-
     def positions(ordered: Column) -> Column:
-        def same(x: Column, y: Column) -> Column:
-            return F.coalesce(F.call_function("shiftrightunsigned", x.bitwiseXOR(y), bits) == 0, F.lit(False))
-
+        """Places of the windows whose hash a neighbour shares."""
+        same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
         found = F.filter(ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1)))
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(mask)))
+        return F.sort_array(F.transform(found, lambda x: x["at"]))
 
     def covered(hashes: Column) -> Column:
-        # The upper bits of each entry hold the window's hash, the lower ones its position.
-        entries = F.transform(
-            hashes,
-            lambda h, i: F.coalesce(F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long")), F.lit(0).cast("long")),
-        )
+        entries = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
         return let(
             let(F.sort_array(entries), positions),
             lambda at: F.aggregate(
