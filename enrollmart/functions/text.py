@@ -80,7 +80,7 @@ def _code_unit(number: Column) -> Column:
 
 def _expanded(col: Column) -> Column:
     """Hangul syllables and the characters of :func:`expansions` replaced by their base characters."""
-    others = F.create_map(*(F.lit(part) for pair in expansions().items() for part in pair))
+    others = F.str_to_map(F.lit("\n".join(f"{ch}\t{base}" for ch, base in expansions().items())), F.lit("\n"), F.lit("\t"))
 
     def reduced(ch: Column) -> Column:
         syllable = F.ascii(ch) - 0xAC00
