@@ -8,26 +8,43 @@ file's blocks tells where the document began that a block ends first.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .workspace import shuffle_partitions
+
 BLOCK_TOKENS = 1 << 20
 
 
 def token_blocks(spark: SparkSession, path: str | list[str], width: int) -> DataFrame:
     """(file, block, tokens) for the token files at ``path``; ``width`` is the size of an identifier in bytes.
 
-    Spark reads each file as one value, so a file may have up to 2 GB.
+    Only the files' names and lengths are listed first. Each task then reads
+    the byte ranges of its own blocks, so files may have any size, and one
+    large file keeps the whole cluster busy. The store must be one that
+    pyarrow reads.
     """
     size = BLOCK_TOKENS * width
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size).cast("int")),
-        lambda k: F.substring("content", k * size + 1, F.lit(size)),
-    )
-    return files.select(F.col("path").alias("file"), F.posexplode(blocks).alias("block", "tokens"))
+    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
+    last = F.floor((F.col("length") - 1) / size)
+    blocks = files.select(F.col("path").alias("file"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+
+    def run(batches):
+        for batch in batches:
+            for file, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                uri = quote(file, safe="/:@")
+                store, name = fs.FileSystem.from_uri(uri if "://" in uri else uri.replace("file:", "file://", 1))
+                with store.open_input_file(name) as data:
+                    data.seek(block * size)
+                    tokens = data.read(size)
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([block]), pa.array([tokens], pa.binary())], ["file", "block", "tokens"])
+
+    return blocks.repartition(shuffle_partitions(spark), "file", "block").mapInArrow(run, "file string, block long, tokens binary")
 
 
 def document_lengths(blocks: DataFrame, separator: int, width: int) -> DataFrame:

@@ -6,9 +6,10 @@ import random
 import re
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from enrollmart.llm import personal_data, quality_rules
+from enrollmart.llm import personal_data, quality_rules, token_files
 
 
 def _plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -54,3 +55,12 @@ def test_repeated_words_of_a_text_of_millions_of_words(spark):
     text = "concat_ws(' ', transform(sequence(1, 4000000), i -> conv(i, 10, 36)), 'one two three four five - one two three four five')"
     statistics = spark.range(1).select(F.expr(text).alias("text")).select(quality_rules.text_statistics(F.col("text")).alias("s"))
     assert statistics.first()["s"]["n_repeat_words"] == 10
+
+
+def test_one_token_file_is_read_by_several_tasks(spark, tmp_path):
+    tokens = np.arange(5 * token_files.BLOCK_TOKENS + 3, dtype="<u4") % 50_000
+    tokens.tofile(tmp_path / "long name é.bin")
+    blocks = token_files.token_blocks(spark, str(tmp_path), 4)
+    parts = blocks.select("block", "tokens", F.spark_partition_id().alias("task")).collect()
+    assert len({p["task"] for p in parts}) > 1
+    assert b"".join(p["tokens"] for p in sorted(parts, key=lambda p: p["block"])) == tokens.tobytes()
