@@ -83,4 +83,6 @@ def document_lengths(blocks: DataFrame, separator: int, width: int) -> DataFrame
     return (
         found.select("file", "before", F.posexplode(F.arrays_zip(F.slice(starts, 1, F.size(ends)).alias("start"), ends.alias("end"))).alias("at", "d"))
         .select("file", (F.col("before") + F.col("at")).alias("document"), F.col("d.start").alias("first_token"), (F.col("d.end") - F.col("d.start")).alias("n_tokens"))
+        # Spark takes the list of files for the size of this table and would broadcast it; it has a row for each document.
+        .hint("merge")
     )
