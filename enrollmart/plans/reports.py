@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import analytics
@@ -105,7 +105,7 @@ def loss_by_program(rows: DataFrame) -> DataFrame:
 def _dropouts(star: dict[str, DataFrame]) -> DataFrame:
     """Dropout rows of the fact with the student's id_number and stratum_key and the term's semester."""
     fact = star["fact_enrollment"].where(F.col("dropout_date_key") != F.lit(DATE_KEY_SENTINEL))
-    fact = fact.select("fact_key", "student_key", "term_key", "program_key", "reason_key", "dropout_date_key", "debt")
+    fact = fact.select("fact_key", "student_key", "term_key", "program_key", "reason_key", "dropout_date_key", "debt", "dropout_loss")
     students = star["dim_student"].select("student_key", "id_number", "stratum_key")
     terms = star["dim_term"].select("term_key", "semester")
     return fact.join(students, "student_key").join(terms, "term_key")
@@ -118,11 +118,12 @@ def _last_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     return last.select(*keys, "last.*")
 
 
-def _debts(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _debts(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("dropouts"),
         F.count_if(F.col("debt") > 0).cast("long").alias("in_arrears"),
         F.coalesce(F.sum("debt"), F.lit(0)).cast("decimal(22,2)").alias("total_debt"),
+        *more,
     )
 
 
@@ -133,7 +134,8 @@ def dropout_debt_by_program(star: dict[str, DataFrame]) -> DataFrame:
     """
     programs = star["dim_program"].select("program_key", F.col("name").alias("program"))
     rows = _last_rows(_dropouts(star).join(programs, "program_key"), ["id_number", "program"])
-    sums = _debts(rows, ["program"]).withColumn("total_debt", F.col("total_debt").cast("double"))
+    loss = F.coalesce(F.sum("dropout_loss").cast("double"), F.lit(0.0)).alias("total_loss")
+    sums = _debts(rows, ["program"], loss).withColumn("total_debt", F.col("total_debt").cast("double"))
     return analytics.with_rank(sums, [F.col("total_debt").desc(), F.col("program").asc()])
 
 

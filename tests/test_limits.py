@@ -54,14 +54,14 @@ def test_a_student_counts_once_with_the_last_dropout_row(spark):
         "fact_enrollment": spark.createDataFrame(
             [(1, 1, 1, 1, 1, 20200101, 10.0), (2, 1, 2, 1, 1, 20200101, 25.0), (3, 2, 3, 1, 2, 20200101, 40.0), (4, 3, 1, 1, 1, 39991231, 9.0)],
             "fact_key long, student_key long, term_key long, program_key long, reason_key long, dropout_date_key int, debt double",
-        ).withColumn("debt", F.col("debt").cast("decimal(12,2)")),
+        ).withColumn("debt", F.col("debt").cast("decimal(12,2)")).withColumn("dropout_loss", (F.col("fact_key") * 100).cast("decimal(12,2)")),
         "dim_student": spark.createDataFrame([(1, "x", 1), (2, "x", 2), (3, "y", 1)], "student_key long, id_number string, stratum_key long"),
         "dim_term": spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "term_key long, semester int"),
         "dim_program": spark.createDataFrame([(1, "law")], "program_key long, name string"),
         "dim_stratum": spark.createDataFrame([(1, "1"), (2, "2")], "stratum_key long, description string"),
         "dim_reason": spark.createDataFrame([(1, "money"), (2, "health")], "reason_key long, kind string"),
     }
-    assert [tuple(r) for r in reports.dropout_debt_by_program(star).collect()] == [("law", 1, 1, 40.0, 1)]
+    assert [tuple(r) for r in reports.dropout_debt_by_program(star).collect()] == [("law", 1, 1, 40.0, 300.0, 1)]
     assert [tuple(r)[:4] for r in reports.debt_at_dropout(star).collect()] == [("law", "2", 1, 1)]
     assert [tuple(r) for r in reports.dropout_timing(star).collect()] == [("health", 3, 1)]
 
