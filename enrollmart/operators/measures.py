@@ -1,4 +1,4 @@
-"""Money measures of the enrollment fact: running debt and projected dropout loss."""
+"""The projected loss of a dropout, a money measure of the enrollment fact."""
 
 from __future__ import annotations
 
@@ -6,30 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import money
-from . import windows
-
-
-def running_debt(
-    df: DataFrame,
-    key: str,
-    semester: str,
-    order: str,
-    fee: str,
-    in_arrears: str,
-    out: str = "debt",
-    hot_rows: int = windows.HOT_ROWS,
-    chunk_rows: int = windows.CHUNK_ROWS,
-) -> DataFrame:
-    """Per ``key`` in (semester, order) order: add the fee while in arrears; a paid row resets to 0.
-
-    Gaps between semesters do not reset the debt.  The sum is in doubles,
-    then rounded to cents and stored as decimal(12,2); a value that does not
-    fit is null (and reported by the overflow check).
-    """
-    summed = windows.reset_running_sum(
-        df, key, [semester, order], F.col(fee), F.col(in_arrears), "_debt", hot_rows, chunk_rows
-    )
-    return summed.withColumn(out, money.to_money(money.round_cents(F.col("_debt")))).drop("_debt")
 
 
 def projected_loss_double(
