@@ -16,7 +16,7 @@ from . import tables
 from .session import scratch_dir, write_side_by_side
 from .sources import csv_io, warehouse
 from .operators import analytics, cleaning, constraints, dimensions, measures
-from .plans import dashboard, etl, forecast, identities, repair, reports, stored_rates, students
+from .plans import dashboard, etl, forecast, identities, redelivery, repair, reports, research, stored_rates, students
 from .plans import standardize as std
 from .plans.star import Star
 from .schema import (
@@ -325,6 +325,16 @@ def dropout_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.dropout_risk_forecast(tables.given_star(spark, data_dir))
 
 
+def funding_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether students with each funding drop out less than comparable students do."""
+    return research.funding_effect(tables.given_star(spark, data_dir))
+
+
+def anonymous_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropout per student for researchers, without identifying columns or rare descriptions."""
+    return research.anonymous_extract(tables.given_star(spark, data_dir))
+
+
 def next_term_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students to expect back next term and the fees they bring, per program."""
     return students.next_term_outlook(tables.given_star(spark, data_dir))
@@ -599,3 +609,15 @@ def etl_command(
 ) -> DataFrame:
     """Raw rows to a loaded warehouse in one run dated ``process_date``; rows written per warehouse table."""
     return etl.run(spark, tables.read_table(spark, data_dir, "enrollment_raw"), database, process_date)
+
+
+def apply_redelivery(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = "redelivered_warehouse",
+    process_date: _dt.date = etl.DEFAULT_PROCESS_DATE,
+) -> DataFrame:
+    """Load the warehouse from enrollment_raw, apply enrollment_redelivery to it, and list what changed."""
+    etl.run(spark, tables.read_table(spark, data_dir, "enrollment_raw"), database, process_date, keep_lines=True)
+    redelivered = tables.read_table(spark, data_dir, "enrollment_redelivery")
+    return redelivery.apply_redelivery(spark, redelivered, database, process_date)

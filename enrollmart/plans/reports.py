@@ -66,15 +66,15 @@ def _labelled_students(star: dict[str, DataFrame]) -> DataFrame:
     return student
 
 
-def enrollment_wide(star: dict[str, DataFrame]) -> DataFrame:
-    """Each fact row joined to its stored student version and every dimension but dates.
+def labelled_facts(star: dict[str, DataFrame]) -> DataFrame:
+    """Each fact row, with its fact_key, joined to its stored student version and every dimension but dates.
 
     Inner joins, so a reference that matches nothing drops the row.  The
     lookups and terms are broadcast after a size check; the student
     dimension, which grows with the data, is a shuffle join.
     """
     fact = star["fact_enrollment"].select(
-        "student_key", "program_key", "term_key", "reason_key", "shift_key", "dropout_loss", "dropout_date_key"
+        "fact_key", "student_key", "program_key", "term_key", "reason_key", "shift_key", "dropout_loss", "dropout_date_key"
     )
     student = _labelled_students(star)
     wide = fact.join(student, "student_key", "inner")
@@ -86,7 +86,12 @@ def enrollment_wide(star: dict[str, DataFrame]) -> DataFrame:
     ):
         dim = _label(star[table], key, label, alias)
         wide = join_lookup(wide, dim, wide[key] == dim[f"_{alias}_key"], "inner")
-    return wide.select(*WIDE_COLUMNS)
+    return wide.select("fact_key", *WIDE_COLUMNS)
+
+
+def enrollment_wide(star: dict[str, DataFrame]) -> DataFrame:
+    """The report's master view: the labelled facts without their key."""
+    return labelled_facts(star).select(*WIDE_COLUMNS)
 
 
 def is_dropout_row(key_col: str = "dropout_date_key"):
