@@ -1,6 +1,6 @@
 """Benchmark items that training documents contain, also when they were edited.
 
-Runs of five words from the items are the seeds: all rare ones, and the rarest
+Runs of four words from the items are the seeds: all rare ones, and the rarest
 of every stretch of an item, so that each part of it leads to the item however
 many items share that part.  A document that shares a seed is aligned with the
 item around that place by the Smith-Waterman method over words, which allows
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from . import fingerprints as fp
 from .workspace import Workspace
 
-SEED_WORDS = 5
+#: A copy with at most every fifth word replaced keeps a run of this length, however the edits are spread.
+SEED_WORDS = 4
+#: Shorter items are common wording and match nothing.
+LEAST_WORDS = 5
 #: A seed that more items share than this may be common wording and is kept only where its stretch has no rarer one.
 RARE_ITEMS = 3
-#: Seeds in a stretch. Every run of this many seeds keeps its rarest, so any 12 words of an item lead to it.
+#: Seeds in a stretch. Every run of this many seeds keeps its rarest, so any 11 words of an item lead to it.
 STRETCH = 8
 #: Alignment score (a word in common counts 1, an edit -1) for each word of the item: 80 % of its words at least.
 LEAST_SCORE = 0.6
@@ -72,7 +75,7 @@ class Items:
     def __init__(self, texts: list[str | None], shared: np.ndarray, holders: np.ndarray) -> None:
         words, first = fp.word_hashes(*fp.text_bytes(pa.array(texts, pa.string())))
         self.words = [words[a:b] for a, b in zip(first[:-1], first[1:])]
-        grams = [fp.ngram_hashes(w, SEED_WORDS) for w in self.words]
+        grams = [fp.ngram_hashes(w if len(w) >= LEAST_WORDS else w[:0], SEED_WORDS) for w in self.words]
         seeds = np.concatenate([np.zeros(0, np.uint64), *grams])
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])

@@ -1,19 +1,23 @@
 """Toxicity scores from a weighted lexicon that is learned from labelled documents.
 
-Texts are folded first: accents go, look-alike letters of other scripts
-become Latin, digits and signs used in place of letters become those
-letters, and everything else separates words.  Lexicon entries are word
-beginnings, matched by one Aho-Corasick automaton; words in which an entry
-proved harmless are exceptions.  The sum of the matched weights and the same
-sum for each thousand words give the score through a logistic function.
+Texts are folded first: accents go, digits and signs used in place of letters
+become those letters, and everything that is no letter separates words.  Words
+of any script stay; only in words that mix Latin with other letters do the
+look-alikes among these become Latin.  Lexicon entries are word beginnings,
+matched by one Aho-Corasick automaton; words and pairs of words in which an
+entry proved harmless are exceptions.  The sum of the matched weights and the
+same sum for each thousand words give the score through a logistic function.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,31 +29,55 @@ from .workspace import Workspace
 
 #: Labelled documents used for fitting, at most about this many.
 FIT_ROWS = 12_000
-#: Lexicon entries and exceptions kept at most, the strongest first.
-MAX_ENTRIES = 2000
+#: Harmless documents that must hold a word or pair of words before it can be an exception.
+LEAST_HARMLESS = 3
 SHORTEST, LONGEST = 4, 14
 
 # Letters of other scripts that look like Latin ones, and signs that stand in for letters.
-_ALIKE = dict(zip("авеиклмнорстухіјѕԁԛԝαβεικνορτυχγ", "abeuklmhopctyxijsdqwabeikvoptuxy"))
+_ALIKE = str.maketrans("авеиклмнорстухіјѕԁԛԝαβεικνορτυχγ", "abeuklmhopctyxijsdqwabeikvoptuxy")
 _SIGNS = dict(zip("013457@$!|", "oieasta" + "s" + "il"))
+_LATIN = re.compile("[a-z]")
+
+
+def _is_ideograph(letter: str) -> bool:
+    return "\u3400" <= letter <= "\u9fff" or letter >= "\U00020000"
 
 
 class _Folding(dict):
-    """A table for ``str.translate`` that works out each character when it first occurs."""
+    """A table for ``str.translate`` that works out each character when it first occurs.
+
+    ``signs`` says what becomes of digits and signs that stand in for letters.
+    """
+
+    def __init__(self, signs: dict[str, str]) -> None:
+        super().__init__()
+        self.signs = signs
+
+    def _letter(self, c: str) -> str:
+        if c in self.signs:
+            return self.signs[c]
+        if _is_ideograph(c):
+            return f" {c} "  # a word of its own, as there are no spaces between words
+        return c if c.isalpha() or unicodedata.category(c).startswith("M") else " "
 
     def __missing__(self, code: int) -> str:
-        base = unicodedata.normalize("NFKD", chr(code)).lower()
-        letters = [_ALIKE.get(c, _SIGNS.get(c, c)) for c in base if not unicodedata.combining(c)]
-        self[code] = "".join(c if "a" <= c <= "z" or c == "ß" else " " for c in letters) if letters else ""
+        base = unicodedata.normalize("NFKD", chr(code)).lower().replace("ß", "ss")
+        self[code] = "".join(self._letter(c) for c in base if not unicodedata.combining(c))
         return self[code]
 
 
-_FOLDING = _Folding()
+_FOLDING = _Folding(_SIGNS)
+_SIGNS_KEPT = _Folding({sign: sign for sign in _SIGNS})
 
 
 def folded(text: str) -> str:
-    """Lower-case Latin words with one space before each and one at the end."""
-    return f" {' '.join(text.translate(_FOLDING).split())} "
+    """Lower-case words with one space before each and one at the end."""
+    plain = text.translate(_FOLDING)
+    if not plain.isascii():
+        # Signs wait until it is known which words hold Latin letters.
+        words = text.translate(_SIGNS_KEPT).split()
+        plain = " ".join(w.translate(_ALIKE) if not w.isascii() and _LATIN.search(w) else w for w in words).translate(_FOLDING)
+    return f" {' '.join(plain.split())} "
 
 
 @dataclass(frozen=True)
@@ -76,19 +104,19 @@ class Lexicon:
 def measure(automaton, text: str) -> tuple[float, float]:
     """The weights of the entries in a text, summed, and the same for each thousand words."""
     text = folded(text)
-    total, best, begun = 0.0, 0.0, -1
+    found: list[tuple[int, float]] = []
     excused = -1
     for end, (length, weight) in automaton.iter(text) if len(automaton) else ():
         start = end - length + 1
         if not weight:  # an exception takes back what was found inside it
             excused = end
-            if begun >= start:
-                total, best = total - best, 0.0
-        elif start == begun:  # of entries that begin together the heaviest counts
-            if weight > best and end > excused:
-                total, best = total + weight - best, weight
-        else:
-            total, best, begun = total + weight, weight, start
+            while found and found[-1][0] >= start:
+                found.pop()
+        elif end > excused:
+            if found and found[-1][0] == start:  # of entries that begin together the heaviest counts
+                weight = max(weight, found.pop()[1])
+            found.append((start, weight))
+    total = sum(weight for _, weight in found)
     return total, 1000 * total / max(1, text.count(" ") - 1)
 
 
@@ -98,32 +126,67 @@ def score(measures: np.ndarray, curve: tuple[float, float, float]) -> np.ndarray
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def _beginnings(batches):
-    """How many toxic and other documents hold each word and each beginning of a word."""
-    held: dict[bool, Counter] = {True: Counter(), False: Counter()}
-
-    def counted():
-        toxic, other = held[True], held[False]
-        names = list(toxic.keys() | other.keys())
-        for counts in (toxic, other):
-            counts[""] += 0
-        out = pa.RecordBatch.from_pydict(
-            {"entry": pa.array(names, pa.string()), "bad": pa.array([toxic[n] for n in names], pa.int64()), "good": pa.array([other[n] for n in names], pa.int64())}
-        )
-        toxic.clear()
-        other.clear()
-        return out
-
-    for batch in batches:
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            entries = set()
-            for word in set(folded(text or "").split()):
-                entries.add(f" {word} ")
-                entries.update(f" {word[:k]}" for k in range(SHORTEST, min(len(word), LONGEST) + 1))
-            held[bool(toxic)].update(entries)
-            if len(held[False]) > 2_000_000:
-                yield counted()
-    yield counted()
+def _beginnings(text: str) -> set[str]:
+    """Each word of a folded text and each beginning of a word."""
+    entries = set()
+    for word in set(text.split()):
+        entries.add(f" {word} ")
+        entries.update(f" {word[:k]}" for k in range(SHORTEST, min(len(word), LONGEST) + 1))
+    return entries
+
+
+def _surroundings(automaton, text: str) -> set[str]:
+    """Each word of a folded text that an entry matches, alone and with either neighbour."""
+    phrases = set()
+    for end, (length, _) in automaton.iter(text):
+        start = end - length + 1
+        stop = text.index(" ", start + 1)
+        before, after = text.rfind(" ", 0, start), text.find(" ", stop + 1)
+        phrases.add(text[start : stop + 1])
+        if before >= 0:
+            phrases.add(text[before : stop + 1])
+        if after >= 0:
+            phrases.add(text[start : after + 1])
+    return phrases
+
+
+def document_counts(rows: DataFrame, entries_of: Callable[[], Callable[[str], Iterable[str]]]) -> DataFrame:
+    """(entry, bad, good): how many toxic and other documents of ``rows`` (text, toxic) hold each entry.
+
+    ``entries_of`` is called once in each task and returns the function that finds a folded text's distinct entries.
+    """
+
+    def run(batches):
+        find = entries_of()
+        toxic, other = Counter(), Counter()
+
+        def counted():
+            names = list(toxic.keys() | other.keys())
+            counts = [pa.array([held[n] for n in names], pa.int64()) for held in (toxic, other)]
+            toxic.clear()
+            other.clear()
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *counts], ["entry", "bad", "good"])
+
+        for batch in batches:
+            for text, is_toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                (toxic if is_toxic else other).update(find(folded(text or "")))
+                if len(other) > 2_000_000:
+                    yield counted()
+        yield counted()
+
+    return rows.mapInArrow(run, "entry string, bad long, good long").groupBy("entry").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+
+
+def chance_limit(tested: int) -> float:
+    """The likelihood ratio that chance gives to none of ``tested`` entries."""
+    return 2 * math.log(max(tested, 2)) + 6
+
+
+def likelihood_ratio(b: int, g: int, bad: int, good: int) -> float:
+    """How far b of ``bad`` toxic and g of ``good`` other documents are from equal shares."""
+    parts = ((b, bad), (g, good), (bad - b, bad), (good - g, good))
+    sums = (b + g, b + g, bad + good - b - g, bad + good - b - g)
+    return 2 * sum(x * math.log(x * (bad + good) / (n * s)) for (x, n), s in zip(parts, sums) if x)
 
 
 def choose_entries(found: list[tuple[str, int, int]], bad: int, good: int, tested: int) -> dict[str, float]:
@@ -135,20 +198,14 @@ def choose_entries(found: list[tuple[str, int, int]], bad: int, good: int, teste
     one add nothing.
     """
 
-    def ratio(b: int, g: int) -> float:
-        all_ = bad + good
-        parts = ((b, bad), (g, good), (bad - b, bad), (good - g, good))
-        sums = (b + g, b + g, all_ - b - g, all_ - b - g)
-        return 2 * sum(x * math.log(x * all_ / (n * s)) for (x, n), s in zip(parts, sums) if x)
-
     def weight(b: int, g: int) -> float:
         return math.log((b + 0.5) / (bad + 1)) - math.log((g + 0.5) / (good + 1))
 
-    limit = 2 * math.log(max(tested, 2)) + 6
-    strong = [(ratio(b, g), len(e), e, weight(b, g)) for e, b, g in found if weight(b, g) > 1.5]
+    limit = chance_limit(tested)
+    strong = [(likelihood_ratio(b, g, bad, good), len(e), e, weight(b, g)) for e, b, g in found if weight(b, g) > 1.5]
     chosen: dict[str, float] = {}
     for value, _, entry, w in sorted(strong, reverse=True):
-        if value < limit or len(chosen) >= MAX_ENTRIES:
+        if value < limit:
             break
         if not any(entry.startswith(c) or c.startswith(entry.rstrip()) for c in chosen):
             chosen[entry] = w
@@ -179,27 +236,25 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
         return Lexicon({}, (), (3.0 if bad else -3.0, 0.0, 0.0))
-    entries = rows.mapInArrow(_beginnings, "entry string, bad long, good long").groupBy("entry").agg(
-        F.sum("bad").alias("bad"), F.sum("good").alias("good")
-    )
     work = Workspace(docs.sparkSession, "lexicon")
-    entries = work.write(entries)
-    # Only entries seen in enough toxic documents can pass the test; harmless words are looked up afterwards.
+    entries = work.write(document_counts(rows, lambda: _beginnings))
     tested = entries.count()
-    top = entries.where(F.col("bad") * good > 4 * F.col("good") * bad).orderBy(F.desc("bad"), "entry").limit(20 * MAX_ENTRIES)
-    weights = choose_entries([tuple(r) for r in top.collect()], bad, good, tested)
-    exceptions: list[str] = []
-    if weights:
-        test = F.exists(F.array(*map(F.lit, weights)), lambda e: F.col("entry").startswith(e))
-        words = entries.where(F.col("entry").endswith(" ") & (F.col("good") >= 3) & test)
-        found = words.orderBy(F.desc("good"), "entry").limit(MAX_ENTRIES).collect()
-        exceptions = [r["entry"] for r in found if (r["bad"] + 0.5) * good < (r["good"] + 0.5) * bad]
+    # Entries in fewer toxic documents than this cannot pass the test, even if no other document holds them.
+    least = next((b for b in range(1, bad + 1) if likelihood_ratio(b, 0, bad, good) >= chance_limit(tested)), bad + 1)
+    able = entries.where((F.col("bad") >= least) & (F.col("bad") * good > 4 * F.col("good") * bad))
+    weights = choose_entries([tuple(r) for r in able.collect()], bad, good, tested)
     work.drop(entries)
-    draft = Lexicon(weights, tuple(exceptions), (0.0, 0.0, 0.0))
+    exceptions: tuple[str, ...] = ()
+    if weights:
+        plain = Lexicon(weights, (), (0.0, 0.0, 0.0))
+        phrases = document_counts(rows, lambda: partial(_surroundings, plain.automaton()))
+        harmless = (F.col("good") >= LEAST_HARMLESS) & ((F.col("bad") + 0.5) * good < (F.col("good") + 0.5) * bad)
+        exceptions = tuple(sorted(r["entry"] for r in phrases.where(harmless).collect()))
+    draft = Lexicon(weights, exceptions, (0.0, 0.0, 0.0))
     kinds = "total double, dense double, toxic int"
     measured = rows.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_measures(draft), kinds).collect()
     table = np.array([tuple(r) for r in measured], float).reshape(-1, 3)
-    return Lexicon(weights, tuple(exceptions), fit_curve(table[:, :2], table[:, 2]))
+    return Lexicon(weights, exceptions, fit_curve(table[:, :2], table[:, 2]))
 
 
 def _measures(lexicon: Lexicon):
