@@ -8,8 +8,8 @@ class "none" are scored.
 
 A family is reported when its probability passes a threshold calibrated on
 paragraphs kept out of the fit, and when the paragraph resembles one of the
-family's templates. A paragraph that speaks for a licence and fails either
-test is "unknown".
+family's templates, and no other family's more. A paragraph that speaks for a
+licence and fails a test is "unknown".
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ PRECISION = 0.99
 
 #: Usual wordings of licence notices, by family; where two resemble a paragraph equally, the later one is meant.
 TEMPLATES = {
+    "reserved": ("All rights reserved.", "Copyright. All rights reserved."),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -50,18 +51,40 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
     ),
+    "lgpl": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+    ),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "cc-by": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
-    "reserved": ("All rights reserved.", "Copyright. All rights reserved."),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
 }
 FAMILIES = ("none", *TEMPLATES)
+# A line break inside a sentence: no full stop or colon before it, a small letter or bracket after it.
+_WRAP = r"(?<=[^\s.!?:])[ \t]*\r?\n[ \t*#/]*(?=[a-z(])"
+
+
+def paragraphs_of(text: Column) -> Column:
+    """The lines of a text, with sentences that are wrapped over several lines put together."""
+    return F.split(F.regexp_replace(text, _WRAP, " "), "\n")
 
 
 def words_of(paragraph: Column) -> Column:
@@ -102,10 +125,13 @@ def fit_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """A model from the templates and the paragraphs of about ``FIT_DOCS`` documents at most."""
     spark = docs.sparkSession
     notices = spark.createDataFrame([(t,) for own in TEMPLATES.values() for t in own], "paragraph string")
-    lines = about(docs, FIT_DOCS, id_col).select(F.explode(F.split(text_col, "\n")).alias("paragraph"))
-    rows = lines.unionAll(notices).select(words_of(F.col("paragraph")).alias("words"))
-    rows = rows.where(F.size("words") > 0).select(terms_of(F.col("words")).alias("terms"), _labelled(F.col("words")).alias("label"))
-    rows = rows.withColumn("held", F.pmod(F.xxhash64("terms", F.monotonically_increasing_id()), F.lit(4)) == 0).repartition(4).cache()
+    lines = about(docs, FIT_DOCS, id_col).select(F.explode(paragraphs_of(F.col(text_col))).alias("paragraph"))
+    # Every family is learned from its templates, however rare it is among the documents.
+    sources = lines.withColumn("given", F.lit(False)).unionAll(notices.withColumn("given", F.lit(True)))
+    rows = sources.select(words_of(F.col("paragraph")).alias("words"), "given").where(F.size("words") > 0)
+    rows = rows.select(terms_of(F.col("words")).alias("terms"), _labelled(F.col("words")).alias("label"), "given")
+    held = ~F.col("given") & (F.pmod(F.xxhash64("terms", F.monotonically_increasing_id()), F.lit(4)) == 0)
+    rows = rows.withColumn("held", held).repartition(4).cache()
 
     terms = notices.select(F.explode(terms_of(words_of(F.col("paragraph")))).alias("term")).distinct()
     # Terms that ordinary paragraphs use too say nothing about licences.
@@ -141,14 +167,12 @@ def _judged(paragraph: Column, model: LicenceModel) -> Column:
             top = F.array_max(scores)
             place = F.array_position(scores, top).cast("int")
             parts = F.aggregate(F.transform(scores, lambda s: F.exp(s - top)), F.lit(0.0), lambda a, b: a + b)
-            alike = F.lit(0.0)
-            for number, family in enumerate(FAMILIES[1:], 2):
-                alike = F.when(place == number, resemblance(words, family)).otherwise(alike)
+            alike = F.when(place > 1, F.array(F.lit(0.0), *(resemblance(words, family) for family in TEMPLATES)))
             return let(
-                F.struct(place.alias("place"), (1 / parts).alias("probability"), alike.alias("resemblance")),
+                F.struct(place.alias("place"), (1 / parts).alias("probability"), F.get(alike, place - 1).alias("resemblance"), F.array_max(alike).alias("closest")),
                 lambda s: F.struct(
                     F.when(s["place"] == 1, "none")
-                    .when((s["probability"] < model.threshold) | (s["resemblance"] < LEAST_RESEMBLANCE), "unknown")
+                    .when((s["probability"] < model.threshold) | (s["resemblance"] < F.greatest(F.lit(LEAST_RESEMBLANCE), s["closest"])), "unknown")
                     .otherwise(F.get(F.array(*map(F.lit, FAMILIES)), s["place"] - 1))
                     .alias("family"),
                     s["probability"].alias("probability"),
@@ -188,10 +212,10 @@ def telling_terms(model: LicenceModel) -> list[str]:
 def licence_notices(docs: DataFrame, model: LicenceModel, text_col: str = "text") -> DataFrame:
     """``docs`` with an array column ``notices`` of (family, probability, resemblance), in the order of the text.
 
-    A paragraph is a line. Null and empty texts have no notices. An existing
+    A paragraph is a line, or several over which a sentence is wrapped. Null and empty texts have no notices. An existing
     column ``notices`` is replaced.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
+    lines = paragraphs_of(F.coalesce(F.col(text_col), F.lit("")))
     if max(model.intercepts[1:]) < model.intercepts[0]:
         # Most texts and lines hold no telling term, and one pattern rules them out unscored.
         terms = "|".join(term.replace(" ", "[^a-z0-9]+") for term in telling_terms(model)) or "(?!)"
