@@ -27,3 +27,13 @@ def test_addresses_keep_punctuation_and_labels_lose_it(spark):
         text.normalize_address(F.col("a")), text.normalize_text(F.col("a")), text.normalize_text(F.col("b")), text.normalize_address(F.col("b"))
     ).first()
     assert tuple(found) == ("cra. 7 # 5-10 nunez", "cra 7  510 nunez", None, None)
+
+
+def test_western_labels_keep_only_plain_letters(spark):
+    letters = [chr(c) for c in (*range(0x21, 0x370), *range(0x2010, 0x2028)) if not chr(c).isspace()]
+    odd = letters + ["Straße 5º", "JOAQUÍN STRAẞMANN", "“Mejía” – Ñuñoa"]
+    rows = spark.createDataFrame([(f"x{c}x",) for c in odd], "c string").repartition(8)
+    found = {r["c"]: (r["t"], r["a"]) for r in rows.select("c", text.normalize_text(F.col("c")).alias("t"), text.normalize_address(F.col("c")).alias("a")).collect()}
+    lowered = {r["c"]: r["l"] for r in rows.select("c", F.lower("c").alias("l")).collect()}
+    kept = {c: "".join(x for x in _folded(low) if x in "abcdefghijklmnopqrstuvwxyz0123456789" or x.isspace()) for c, low in lowered.items()}
+    assert {c: f for c, f in found.items() if f != (kept[c], _folded(lowered[c]))} == {}
