@@ -4,7 +4,7 @@ Spark's CSV defaults trim whitespace on write and read an empty field as
 null; both are turned off here so values survive a round trip exactly.
 Quotes are doubled inside quoted fields.  Files are read with ``multiLine``
 so quoted line breaks stay inside their field; such files are read whole,
-one task per file.
+one task per file, so the sink starts a new file every ``FILE_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from ..schema import NA_TOKENS
 # A null marker no real cell holds, so that an empty field reads as ''.
 _NO_NULL = "\u0000\u0001no-null\u0001\u0000"
 
+FILE_ROWS = 250_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -29,14 +31,14 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
     """Write ``df`` as headered UTF-8 CSV under ``path``, replacing earlier output.
 
     Null becomes an empty field; a field holding the separator, a quote or a
     line break is quoted with quotes doubled; nothing else changes.
     """
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    text.write.mode("overwrite").options(**_COMMON, emptyValue='""', nullValue="").csv(path)
+    text.write.mode("overwrite").options(**_COMMON, emptyValue='""', nullValue="", maxRecordsPerFile=file_rows).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
