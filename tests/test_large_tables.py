@@ -1,9 +1,14 @@
-"""Imputation and deduplication of large tables: few shuffles, and hot students split from the others."""
+"""Cleaning and modeling of large tables: few shuffles, and hot students split from the others."""
 
 from __future__ import annotations
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from enrollmart import tables
+from enrollmart.operators import windows
 from enrollmart.plans import standardize as std
+from enrollmart.plans.star import Star
 
 
 def _plan(df) -> str:
@@ -20,3 +25,26 @@ def test_hot_students_are_cleaned_like_others(spark, small_dir):
     split = std.deduplicated(kept, std.SkewSettings(hot_rows=20, chunk_rows=7))
     whole = std.deduplicated(kept)
     assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
+
+
+def test_steps_within_a_student_share_one_shuffle(spark):
+    rows = spark.range(1000).selectExpr("string(id % 90) as student", "int(id % 7) as semester", "id as line")
+    dealt = windows.deal_chunks(windows.in_chunks(rows, "student", ["semester", "line"]), "student", ["semester", "line"], 1000)
+    chunk = windows.chunk_keys("student", ["semester", "line"])
+    plan = _plan(dealt.withColumn("n", F.count("*").over(Window.partitionBy(*chunk).orderBy("semester", "line"))))
+    assert "Exchange rangepartitioning" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_star_is_the_same_with_and_without_hot_students(spark, small_dir):
+    # Most rows moved to one id made up for the test, which so has many profiles and long debts.
+    ids = F.when(F.col("src_row") % 3 > 0, F.lit("1000500000")).otherwise(F.col("student_id"))
+    rows = tables.standardized(spark, small_dir).withColumn("student_id", ids).withColumn("in_arrears", F.when(F.col("src_row") % 9 > 0, "true").otherwise("false"))
+    split, whole = Star(rows, hot_rows=20, chunk_rows=7), Star(rows)
+    for name in ("versions", "dim_student", "fact_rows"):
+        assert sorted(map(str, split[name].collect())) == sorted(map(str, whole[name].collect()))
+    versions = whole["versions"].select("student_key", "student_id", "active").orderBy("student_key").collect()
+    assert [v.student_key for v in versions] == list(range(1, len(versions) + 1))
+    newest = {v.student_id: v.student_key for v in versions}
+    assert {v.student_key for v in versions if v.active} == set(newest.values())
+    facts = whole["fact_rows"].join(rows.select("src_row", "student_id", "semester"), "src_row").orderBy("student_id", "semester", "src_row")
+    assert [r.fact_key for r in facts.collect()] == list(range(1, rows.count() + 1))
