@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import is_date_key
+from ..operators import windows
 from ..operators.dimensions import join_lookup
 from ..schema import FACT_SPEC, INT_SENTINEL, SPECS, STUDENT_SPEC, TEXT_SENTINEL
 
@@ -59,6 +60,9 @@ def repair_star(star: dict[str, DataFrame]) -> Repaired:
     """Mend the facts and the students' references of ``star``; repairing the result again changes nothing."""
     fact = star["fact_enrollment"]
     order = fact.columns
+    # Equal facts have one student. Dealt out by student, in tasks of a fixed number of rows, they meet without another shuffle.
+    tasks = max(fact.sparkSession.sparkContext.defaultParallelism, fact.count() // windows.TASK_ROWS)
+    fact = fact.repartition(tasks, "student_key")
     students = star["dim_student"].select(F.col("student_key").alias("_student")).distinct()
     checked = fact.join(students, fact["student_key"] == students["_student"], "left")
     bad_date = F.lit(False)
@@ -69,7 +73,6 @@ def repair_star(star: dict[str, DataFrame]) -> Repaired:
     members = {c.name: c.references for c in FACT_SPEC.columns if c.references in star and c.references not in ("dim_student", "dim_date")}
     sound = _with_valid_references(star, checked.where("reason is null"), members)
     values = [c for c in order if c != "fact_key"]
-    # An aggregate, so rows doubled by a restart meet on the map side.
     kept = sound.groupBy(*values).agg(F.min("fact_key").alias("fact_key"), F.count(F.lit(1)).alias("_copies"))
     doubled = kept.agg(F.lit("doubled facts").alias("what"), F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("rows"))
     lookups = {c.name: c.references for c in STUDENT_SPEC.columns if c.references in star and c.references != "dim_date"}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrollmart import jobs
-from enrollmart.operators import registry
+from enrollmart.operators import registry, windows
 from enrollmart.operators.skew import join_members
 from enrollmart.plans import etl, identities, repair, stored_rates
 from enrollmart.plans import standardize as std
@@ -186,3 +186,9 @@ def test_a_repaired_star_passes_the_checks_and_stays_as_it_is(spark, odd_dir):
     assert again.report.agg(F.sum("rows")).first()[0] == 0
     report = {r["what"]: r["rows"] for r in mended.report.collect()}
     assert report["doubled facts"] == star["fact_enrollment"].count() - mended.fact.count() - mended.set_aside.count()
+
+
+def test_a_repair_task_holds_no_more_facts_in_a_larger_warehouse(spark, odd_dir, monkeypatch):
+    star = {name: spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in STAR_TABLES if name != "dim_date"}
+    monkeypatch.setattr(windows, "TASK_ROWS", 10)
+    assert repair.repair_star(star).fact.rdd.getNumPartitions() == star["fact_enrollment"].count() // 10
