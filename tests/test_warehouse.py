@@ -188,7 +188,11 @@ def test_a_repaired_star_passes_the_checks_and_stays_as_it_is(spark, odd_dir):
     assert report["doubled facts"] == star["fact_enrollment"].count() - mended.fact.count() - mended.set_aside.count()
 
 
-def test_a_repair_task_holds_no_more_facts_in_a_larger_warehouse(spark, odd_dir, monkeypatch):
-    star = {name: spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in STAR_TABLES if name != "dim_date"}
+def test_a_repair_task_holds_no_more_facts_in_a_larger_warehouse(spark, monkeypatch):
+    dates = ", ".join(f"20240101 as {c}" for c in repair.DATE_KEYS)
+    facts = spark.sql(f"select id as fact_key, id % 300 as student_key, {dates} from range(1000)")
+    star = {"fact_enrollment": facts, "dim_student": spark.range(300).withColumnRenamed("id", "student_key")}
     monkeypatch.setattr(windows, "TASK_ROWS", 10)
-    assert repair.repair_star(star).fact.rdd.getNumPartitions() == star["fact_enrollment"].count() // 10
+    mended = repair.repair_star(star)
+    assert mended.fact.rdd.getNumPartitions() == 100
+    assert mended.fact.agg(F.sum("fact_key")).first()[0] == sum(range(300))
