@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from enrollmart import tables
 from enrollmart.operators import windows
 from enrollmart.plans import standardize as std
 from enrollmart.plans.star import Star
+from enrollmart.session import checkpoint_root
 
 
 def _plan(df) -> str:
@@ -48,3 +51,17 @@ def test_star_is_the_same_with_and_without_hot_students(spark, small_dir):
     assert {v.student_key for v in versions if v.active} == set(newest.values())
     facts = whole["fact_rows"].join(rows.select("src_row", "student_id", "semester"), "src_row").orderBy("student_id", "semester", "src_row")
     assert [r.fact_key for r in facts.collect()] == list(range(1, rows.count() + 1))
+
+
+def test_numbered_rows_are_kept_in_little_space(spark):
+    def kept() -> int:
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    keys = [f"pmod(xxhash64(id, {i}), 50) as key_{i}" for i in range(12)]
+    rows = spark.range(50_000).selectExpr("id as src_row", "cast(id % 5000 as string) as student", *keys)
+    before = kept()
+    dealt = windows.deal_chunks(windows.in_chunks(rows, "student", ["src_row"]), "student", ["src_row"], 50_000)
+    numbered = windows.number_chunks(dealt, "student", ["src_row"], "number")
+    places = numbered.orderBy("student", "src_row").agg(F.collect_list("number")).first()[0]
+    assert places == list(range(1, 50_001))
+    assert kept() - before < 50_000 * 30
